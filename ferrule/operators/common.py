@@ -66,3 +66,30 @@ def share(part: Column, partition: Sequence[str], scale: int = 4) -> Column:
     """part / sum(part) over the partition, rounded half-up."""
     total = F.sum(part).over(Window.partitionBy(*partition))
     return ratio(part, total, scale)
+
+
+def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
+                      names: Sequence[str]) -> DataFrame:
+    """Continuous percentiles per group, interpolated between neighbouring values.
+
+    Rows are first counted per (group, value), so the ordered pass runs over
+    distinct values rather than rows and no group's rows are gathered in one
+    task.  For probability p over n sorted values, the position h = (n - 1) p
+    (0-based) gives v[floor h] + (h - floor h)(v[ceil h] - v[floor h]).
+    """
+    hist = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*groups).orderBy(value)
+    hist = hist.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    hist = hist.withColumn("_lo", F.col("_hi") - F.col("_c"))
+    hist = hist.withColumn("_n", F.sum("_c").over(Window.partitionBy(*groups)))
+    aggs = []
+    for p, name in zip(probs, names):
+        h = (F.col("_n") - 1).cast("decimal(20,0)") * F.lit(str(p)).cast("decimal(10,8)")
+        lo_pos, hi_pos = F.floor(h), F.ceil(h)
+        at_lo = (F.col("_lo") <= lo_pos) & (lo_pos < F.col("_hi"))
+        at_hi = (F.col("_lo") <= hi_pos) & (hi_pos < F.col("_hi"))
+        v = F.col(value).cast("decimal(38,10)")
+        frac = F.max(h - F.floor(h))
+        lo_v, hi_v = F.max(F.when(at_lo, v)), F.max(F.when(at_hi, v))
+        aggs.append((lo_v + frac * (hi_v - lo_v)).cast("double").alias(name))
+    return hist.groupBy(*groups).agg(*aggs)

@@ -41,7 +41,6 @@ RULE_CATALOGUE = [
 ]
 
 DEC = "decimal(18,4)"
-NULL_DEC = F.lit(None).cast(DEC)
 
 
 def rule_catalogue(spark: SparkSession) -> DataFrame:
