@@ -185,22 +185,24 @@ def fold_files(valid: DataFrame, load_time=scheduled_load_time) -> DataFrame:
     )
 
 
-def merge_into(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a folded batch into an existing curated table; the batch is newer.
-
-    A key present in both takes the batch's value columns and update time and
-    keeps its original creation time; keys only in the existing table are kept
-    unchanged.  One shuffle on the key.
+def merge_into(existing: DataFrame, batch: DataFrame, load_time=scheduled_load_time) -> DataFrame:
+    """Upsert a folded batch into an existing curated table, as one aggregation on the key.
+
+    Each row's values come from its source file, and the file later in
+    (date in name, name) order wins, whichever was loaded first; the creation
+    time is that of the earliest file carrying the key.  So the merge is
+    associative and commutative: loading files in one batch, in several
+    batches or in a different arrival order gives the same table, and
+    reloading a file changes nothing.  Rows are never deleted.
     """
-    old = existing.select(*BUSINESS_KEY, F.col("created_datetime").alias("_old_created"), F.lit(0).alias("_side"),
-                          *[F.col(c) for c in CURATED_COLUMNS if c not in BUSINESS_KEY and c != "created_datetime"])
-    new = batch.select(*BUSINESS_KEY, F.col("created_datetime").alias("_old_created"), F.lit(1).alias("_side"),
-                       *[F.col(c) for c in CURATED_COLUMNS if c not in BUSINESS_KEY and c != "created_datetime"])
-    both = old.unionByName(new)
-    values = F.struct(*[c for c in CURATED_COLUMNS if c not in BUSINESS_KEY and c != "created_datetime"])
+    keep = [c for c in CURATED_COLUMNS if c not in BUSINESS_KEY]
+    both = existing.select(*BUSINESS_KEY, *keep).unionByName(batch.select(*BUSINESS_KEY, *keep))
+    order = F.struct(file_date_of(F.col("source_file_name")), F.col("source_file_name"))
+    values = F.struct("encounter_type_name", "diagnosis_code", "cost", "source_file_date", "source_file_name",
+                      "updated_datetime")
     agg = both.groupBy(*BUSINESS_KEY).agg(
-        F.max_by(values, F.col("_side")).alias("_v"),
-        F.min_by(F.col("_old_created"), F.col("_side")).alias("created_datetime"),
+        F.max_by(values, order).alias("_v"),
+        F.min("created_datetime").alias("created_datetime"),
     )
     return agg.select(
         *BUSINESS_KEY[:5],

@@ -9,6 +9,7 @@ files, and a stage that fails leaves the previous table in place.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(store: str, name: str) -> str:
@@ -47,10 +48,21 @@ def overwrite(df: DataFrame, store: str, name: str, partition_by: list[str] | No
     w.parquet(table_path(store, name))
 
 
+def clustered(df: DataFrame, partition_by: list[str], spread: int = 4) -> DataFrame:
+    """Shuffle rows so each output partition is written by at most ``spread`` tasks.
+
+    The spread is a hash of the whole row, so a large partition value still
+    splits over several tasks and a retried task sends every row to the same
+    place.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    return df.repartition(*[F.col(c) for c in partition_by], salt)
+
+
 def overwrite_partitions(df: DataFrame, store: str, name: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (an upsert keyed by the partition columns)."""
     (
-        df.write.mode("overwrite")
+        clustered(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(table_path(store, name))
