@@ -152,3 +152,9 @@ def monthly_type_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_executive_trend(spark: SparkSession, root: str) -> DataFrame:
     return reporting.monthly_executive_trend(curated(spark, root))
+
+
+def patient_churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    from ferrule.operators import churn
+
+    return churn.churn_risk(curated(spark, root))

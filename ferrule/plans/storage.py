@@ -59,10 +59,10 @@ def clustered(df: DataFrame, partition_by: list[str], spread: int = 4) -> DataFr
     return df.repartition(*[F.col(c) for c in partition_by], salt)
 
 
-def overwrite_partitions(df: DataFrame, store: str, name: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, store: str, name: str, partition_by: list[str], spread: int = 4) -> None:
     """Replace only the partitions present in ``df`` (an upsert keyed by the partition columns)."""
     (
-        clustered(df, partition_by).write.mode("overwrite")
+        clustered(df, partition_by, spread).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(table_path(store, name))
