@@ -175,11 +175,11 @@ def visit_summary(events: DataFrame, pages: DataFrame, users: DataFrame, campaig
     vc = v.join(camp, (v["visit_start"] > camp["start_date"]) & (v["visit_start"] < camp["end_date"]), "left")
     pick = F.row_number().over(Window.partitionBy("visit_id").orderBy(F.col("start_date").asc_nulls_last()))
     vc = vc.withColumn("_pick", pick).filter("_pick = 1")
-    names = F.transform("_cart", lambda s: s["page_name"])
+    names = F.filter(F.transform("_cart", lambda s: s["page_name"]), lambda n: n.isNotNull())
     return vc.select(
         "visit_id", "user_id", "visit_start", "page_views", "cart_adds", "purchases", "impressions", "ad_clicks",
         "campaign_name",
-        F.when(F.size("_cart") > 0, F.array_join(names, ", ")).alias("cart_products"),
+        F.when(F.size(names) > 0, F.array_join(names, ", ")).alias("cart_products"),
     )
 
 

@@ -169,3 +169,225 @@ SELECT encounter_date, encounters, patients, practices, clinicians, CAST(total A
   coalesce({ratio_sql("encounters - m", "m", 4)}, CAST(0 AS DECIMAL(18,4))) AS strain_score
 FROM x
 """
+
+VOLUME_ANOMALY_CHECK = CURATED_CTES + f""",
+m AS (SELECT encounter_date AS metric_date, count(*) AS n FROM enc GROUP BY 1),
+h AS (
+  SELECT a.metric_date, a.n, count(b.n) AS k, sum(b.n) AS s, stddev_samp(b.n) AS sd
+  FROM m a LEFT JOIN m b ON b.metric_date BETWEEN a.metric_date - 14 AND a.metric_date - 1
+  GROUP BY a.metric_date, a.n
+),
+x AS (SELECT *, {ratio_sql("s", "k", 4)} AS base, coalesce({half_up_sql("sd", 4)}, CAST(0 AS DECIMAL(18,4))) AS sd4 FROM h)
+SELECT 'VOL_DAILY_TOTAL' AS rule_code, metric_date, CAST(NULL AS VARCHAR) AS dimension_1,
+  CAST(n AS DECIMAL(18,4)) AS metric_value, base AS baseline_value,
+  CASE WHEN k >= 7 THEN CAST(base - 2 * sd4 AS DECIMAL(18,4)) END AS threshold_min,
+  CASE WHEN k >= 7 THEN CAST(base + 2 * sd4 AS DECIMAL(18,4)) END AS threshold_max,
+  CASE WHEN k < 7 THEN 'INFO' WHEN n BETWEEN base - 2 * sd4 AND base + 2 * sd4 THEN 'PASS' ELSE 'FAIL' END AS status,
+  CASE WHEN k >= 7 AND NOT (n BETWEEN base - 2 * sd4 AND base + 2 * sd4) THEN n ELSE 0 END AS rows_affected
+FROM x
+"""
+
+DUPLICATE_KEY_CHECK = "WITH" + _FEED_PARSED + "," + _VALID + r""",
+g AS (
+  SELECT encounter_date, count(*) AS c FROM valid
+  GROUP BY encounter_id, patient_id, practice_id, encounter_date, encounter_type_code, clinician_id
+),
+d AS (SELECT encounter_date, count(*) FILTER (WHERE c > 1) AS k FROM g GROUP BY encounter_date)
+SELECT 'DUP_BUSINESS_KEY' AS rule_code, encounter_date AS metric_date, CAST(k AS DECIMAL(18,4)) AS metric_value,
+  CASE WHEN k > 0 THEN 'FAIL' ELSE 'PASS' END AS status, k AS rows_affected
+FROM d
+"""
+
+TYPE_DISTRIBUTION_DRIFT = CURATED_CTES + f""",
+t AS (SELECT encounter_date, encounter_type_code, count(*) AS n FROM enc GROUP BY 1, 2),
+s AS (SELECT *, {ratio_sql("n", "sum(n) OVER (PARTITION BY encounter_date)", 4)} AS share FROM t),
+h AS (
+  SELECT a.encounter_date, a.encounter_type_code, a.n, a.share, count(b.share) AS k, sum(b.share) AS ss
+  FROM s a LEFT JOIN s b ON b.encounter_type_code = a.encounter_type_code
+    AND b.encounter_date BETWEEN a.encounter_date - 14 AND a.encounter_date - 1
+  GROUP BY 1, 2, 3, 4
+),
+x AS (SELECT *, {ratio_sql("ss", "k", 4)} AS base FROM h)
+SELECT 'DIST_ENCOUNTER_TYPE' AS rule_code, encounter_date AS metric_date, encounter_type_code AS dimension_1,
+  share AS metric_value, CASE WHEN k >= 7 THEN base END AS baseline_value,
+  CASE WHEN k < 7 THEN 'INFO' WHEN abs(share - base) <= 0.15 THEN 'PASS' ELSE 'WARN' END AS status,
+  CASE WHEN k >= 7 AND abs(share - base) > 0.15 THEN n ELSE 0 END AS rows_affected
+FROM x
+"""
+
+COST_OUTLIER_CHECK = CURATED_CTES + r""",
+d AS (SELECT DISTINCT encounter_date FROM enc),
+h AS (
+  SELECT d.encounter_date, count(e.cost) AS k, sum(e.cost) AS s, sum(e.cost * e.cost) AS ss
+  FROM d LEFT JOIN enc e ON e.encounter_date BETWEEN d.encounter_date - 30 AND d.encounter_date - 1
+  GROUP BY 1
+),
+t AS (
+  SELECT encounter_date, k, round(CAST(s AS DECIMAL(38,10)) / k, 4) AS mean,
+    CASE WHEN k >= 10 THEN round(CAST(s AS DOUBLE) / k + 3 * sqrt(CAST((k * ss - s * s) AS DOUBLE) / (k * (k - 1))), 4) END AS thr
+  FROM h
+),
+f AS (
+  SELECT t.encounter_date, count(e.cost) AS flagged, max(e.cost) AS mx
+  FROM t LEFT JOIN enc e ON e.encounter_date = t.encounter_date AND t.thr IS NOT NULL AND e.cost > t.thr
+  GROUP BY 1
+)
+SELECT 'OUTLIER_COST' AS rule_code, f.encounter_date AS metric_date, CAST(mx AS DECIMAL(18,4)) AS metric_value,
+  CASE WHEN flagged > 0 THEN CAST(mean AS DECIMAL(18,4)) END AS baseline_value,
+  CASE WHEN flagged > 0 THEN CAST(thr AS DECIMAL(18,4)) END AS threshold_max,
+  CASE WHEN flagged > 0 THEN 'WARN' ELSE 'PASS' END AS status, flagged AS rows_affected
+FROM f JOIN t USING (encounter_date)
+"""
+
+_SEGMENT_PROFILE = f""",
+p AS (
+  SELECT patient_id, min(encounter_date) AS first_date, max(encounter_date) AS last_date,
+    count(DISTINCT encounter_date) AS active_days, count(*) AS n, sum(cost) AS c,
+    count(DISTINCT practice_id) AS pr, count(DISTINCT clinician_id) AS cl, count(DISTINCT diagnosis_code) AS x,
+    count(DISTINCT encounter_type_code) AS t,
+    (SELECT max(encounter_date) FROM enc) - max(encounter_date) AS recency
+  FROM enc GROUP BY patient_id
+),
+seg AS (
+SELECT patient_id, first_date, last_date, active_days, n AS encounters, CAST(c AS DECIMAL(18,2)) AS total_cost,
+  {ratio_sql("c", "n", 2)} AS avg_cost, pr AS practices, cl AS clinicians, x AS diagnoses, t AS types,
+  CAST(recency AS INTEGER) AS recency_days,
+  CASE WHEN n >= 12 THEN 'HIGH_UTILISATION' WHEN n >= 5 THEN 'MEDIUM_UTILISATION' ELSE 'LOW_UTILISATION' END
+    AS utilisation_band,
+  CASE WHEN c >= 700 THEN 'HIGH_COST' WHEN c >= 250 THEN 'MEDIUM_COST' ELSE 'LOW_COST' END AS cost_band,
+  CASE WHEN x >= 4 OR t >= 3 OR pr >= 2 THEN 'HIGH_COMPLEXITY' WHEN x >= 2 OR t >= 2 THEN 'MEDIUM_COMPLEXITY'
+       ELSE 'LOW_COMPLEXITY' END AS complexity_band,
+  CASE WHEN n >= 12 AND c >= 700 THEN 'HIGH_NEEDS_HIGH_COST' WHEN n >= 12 THEN 'FREQUENT_ATTENDER'
+       WHEN c >= 700 THEN 'HIGH_COST_CASE' WHEN x >= 4 OR pr >= 2 THEN 'COMPLEX_MULTI_TOUCH'
+       WHEN recency <= 30 AND n <= 3 THEN 'RECENT_LOW_TOUCH' ELSE 'STABLE_STANDARD' END AS segment
+FROM p
+)"""
+
+PATIENT_SEGMENTS = CURATED_CTES + _SEGMENT_PROFILE + """
+SELECT * FROM seg
+"""
+
+HIGH_VALUE_PATIENTS = CURATED_CTES + _SEGMENT_PROFILE + """
+SELECT patient_id, segment, encounters, total_cost, practices, diagnoses,
+  CAST(dense_rank() OVER (ORDER BY total_cost DESC) AS INTEGER) AS cost_rank
+FROM seg WHERE segment IN ('HIGH_NEEDS_HIGH_COST', 'HIGH_COST_CASE', 'COMPLEX_MULTI_TOUCH')
+"""
+
+PRACTICE_CAPACITY = CURATED_CTES + f""",
+dl AS (SELECT practice_id, encounter_date, count(*) AS l FROM enc GROUP BY 1, 2),
+prof AS (SELECT practice_id, count(*) AS days, max(l) AS pk, min(l) AS lo, stddev_samp(l) AS sd FROM dl GROUP BY 1),
+f AS (SELECT practice_id, count(*) AS n, sum(cost) AS c, count(DISTINCT patient_id) AS pa,
+        count(DISTINCT clinician_id) AS cl FROM enc GROUP BY 1),
+x AS (
+  SELECT f.*, prof.days, prof.pk, prof.lo, prof.sd, {ratio_sql("n", "days", 2)} AS avg_load
+  FROM f JOIN prof USING (practice_id)
+)
+SELECT practice_id, n AS encounters, pa AS patients, cl AS clinicians, days AS active_days, avg_load AS avg_daily_load,
+  {ratio_sql("c", "days", 2)} AS cost_per_active_day, {ratio_sql("c", "n", 2)} AS cost_per_encounter,
+  {ratio_sql("c", "pa", 2)} AS cost_per_patient, pk AS peak_daily_load, lo AS min_daily_load,
+  {half_up_sql("sd", 2)} AS sd_daily_load,
+  CASE WHEN avg_load >= 25 THEN 'VERY_HIGH_CAPACITY' WHEN avg_load >= 15 THEN 'HIGH_CAPACITY'
+       WHEN avg_load >= 8 THEN 'MEDIUM_CAPACITY' ELSE 'LOW_CAPACITY' END AS capacity_band,
+  CASE WHEN pk >= 1.8 * avg_load THEN 'HIGH_STRAIN_RISK' WHEN pk >= 1.4 * avg_load THEN 'MODERATE_STRAIN_RISK'
+       ELSE 'LOW_STRAIN_RISK' END AS strain_risk,
+  CAST(dense_rank() OVER (ORDER BY avg_load DESC) AS INTEGER) AS load_rank,
+  CAST(dense_rank() OVER (ORDER BY pk DESC) AS INTEGER) AS peak_rank
+FROM x
+"""
+
+_MEASUREMENTS = r"""
+WITH meas AS (
+  SELECT DISTINCT ON (outcome_id) * FROM trial_outcomes WHERE is_primary AND outcome_score IS NOT NULL
+),
+enr AS (SELECT patient_id, trim(trial_group) AS arm, withdrawn, sex, age, disease_subtype FROM trial_enrollment),
+base AS (
+  SELECT patient_id, arg_min(outcome_score, (outcome_date, outcome_id)) AS b,
+         min(outcome_date) AS bd FROM meas GROUP BY patient_id
+),
+fu AS (
+  SELECT m.patient_id, count(*) AS k, arg_max(m.outcome_score, (m.outcome_date, m.outcome_id)) AS latest,
+         max(m.outcome_score) AS hi
+  FROM meas m JOIN base USING (patient_id) WHERE m.outcome_date > base.bd GROUP BY m.patient_id
+),
+chg AS (
+  SELECT base.patient_id, b, latest, hi, latest - b AS lc, hi - b AS bc, coalesce(k, 0) AS follow_ups
+  FROM base LEFT JOIN fu USING (patient_id)
+),
+cat AS (
+  SELECT enr.*, chg.lc, chg.bc, chg.follow_ups,
+    CASE WHEN coalesce(chg.follow_ups, 0) = 0 THEN 'No Follow-up' WHEN lc >= 3 THEN 'Strong Responder'
+         WHEN lc >= 1 THEN 'Responder' ELSE 'Non-Responder' END AS category
+  FROM enr LEFT JOIN chg USING (patient_id)
+)"""
+
+TRIAL_CHANGE_FROM_BASELINE = _MEASUREMENTS + f"""
+SELECT patient_id, CAST(b AS INTEGER) AS baseline_score, CAST(latest AS INTEGER) AS latest_score,
+  CAST(hi AS INTEGER) AS highest_score, CAST(lc AS INTEGER) AS latest_change, CAST(bc AS INTEGER) AS best_change,
+  {ratio_sql("lc * 100", "b", 2)} AS pct_change, follow_ups
+FROM chg
+"""
+
+TRIAL_RESPONDERS = _MEASUREMENTS + f"""
+SELECT arm, count(*) AS enrolled, count(*) FILTER (WHERE category = 'Strong Responder') AS strong_responders,
+  count(*) FILTER (WHERE category = 'Responder') AS responders,
+  count(*) FILTER (WHERE category = 'Non-Responder') AS non_responders,
+  count(*) FILTER (WHERE category = 'No Follow-up') AS no_follow_up,
+  {ratio_sql("100 * count(*) FILTER (WHERE category IN ('Strong Responder', 'Responder'))", "count(*)", 2)}
+    AS responder_rate
+FROM cat GROUP BY arm
+"""
+
+TRIAL_OUTCOME_TREND = _MEASUREMENTS + """
+SELECT arm, outcome_date, CAST(trunc(sum(outcome_score) / count(*)) AS INTEGER) AS avg_score, count(*) AS observations
+FROM meas JOIN enr USING (patient_id) GROUP BY arm, outcome_date
+"""
+
+_EVENTS = r"""
+WITH ev AS (SELECT DISTINCT ON (visit_id, sequence_number) * FROM page_events),
+prod AS (SELECT page_id, product_id FROM site_pages WHERE product_id IS NOT NULL),
+names AS (SELECT product_id, min(page_name) AS page_name, min(product_category) AS product_category
+          FROM site_pages WHERE product_id IS NOT NULL GROUP BY product_id),
+bought AS (SELECT visit_id, bool_or(event_type = 3) AS purchased FROM ev GROUP BY visit_id),
+pairs AS (
+  SELECT visit_id, product_id, count(*) FILTER (WHERE event_type = 1) AS v, count(*) FILTER (WHERE event_type = 2) AS a
+  FROM ev JOIN prod USING (page_id) GROUP BY 1, 2
+)"""
+
+PRODUCT_FUNNEL = _EVENTS + """
+SELECT product_id, page_name, product_category, sum(v) AS views, sum(a) AS cart_adds,
+  count(*) FILTER (WHERE a = 1 AND NOT purchased) AS abandoned, count(*) FILTER (WHERE a = 1 AND purchased) AS purchased
+FROM pairs JOIN bought USING (visit_id) JOIN names USING (product_id)
+GROUP BY product_id, page_name, product_category
+"""
+
+CHECKOUT_ABANDONMENT = _EVENTS + f""",
+v AS (
+  SELECT visit_id,
+    bool_or(page_id IN (SELECT page_id FROM site_pages WHERE page_name = 'Checkout') AND event_type <> 3) AS co,
+    bool_or(event_type = 3) AS pu
+  FROM ev GROUP BY visit_id
+),
+g AS (SELECT count(*) FILTER (WHERE co) AS checkout_visits, count(*) FILTER (WHERE pu) AS purchase_visits FROM v)
+SELECT checkout_visits, purchase_visits,
+  CAST(1 - {ratio_sql("purchase_visits", "checkout_visits", 4, 10)} AS DECIMAL(10,4)) AS abandonment
+FROM g
+"""
+
+VISIT_SUMMARY = _EVENTS + r""",
+camp(campaign_name, s, e) AS (VALUES
+  ('Spring Garden Week', TIMESTAMP '2025-03-10 00:00:00', TIMESTAMP '2025-03-24 00:00:00'),
+  ('Summer Outdoor Sale', TIMESTAMP '2025-06-16 00:00:00', TIMESTAMP '2025-07-14 00:00:00'),
+  ('Winter Gift Drive', TIMESTAMP '2025-11-24 00:00:00', TIMESTAMP '2025-12-24 00:00:00')),
+v AS (
+  SELECT visit_id, max(cookie_id) AS cookie, min(event_time) AS visit_start,
+    count(*) FILTER (WHERE event_type = 1) AS page_views, count(*) FILTER (WHERE event_type = 2) AS cart_adds,
+    count(*) FILTER (WHERE event_type = 3) AS purchases, count(*) FILTER (WHERE event_type = 4) AS impressions,
+    count(*) FILTER (WHERE event_type = 5) AS ad_clicks,
+    string_agg(p.page_name, ', ' ORDER BY sequence_number) FILTER (WHERE event_type = 2) AS cart_products
+  FROM ev LEFT JOIN site_pages p USING (page_id) GROUP BY visit_id
+)
+SELECT visit_id, u.user_id, visit_start, page_views, cart_adds, purchases, impressions, ad_clicks,
+  (SELECT campaign_name FROM camp WHERE visit_start > s AND visit_start < e ORDER BY s LIMIT 1) AS campaign_name,
+  cart_products
+FROM v LEFT JOIN web_users u ON u.cookie_id = v.cookie
+"""

@@ -12,6 +12,7 @@ from collections import Counter
 import duckdb
 
 
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(root, "*.parquet")):
@@ -47,7 +48,13 @@ def rows_of_sql(con, sql: str) -> Counter:
 
 
 def diff(df, con, sql: str, show: int = 5) -> tuple[int, int, list]:
-    """(rows only in Spark, rows only in SQL, examples) — both zero when the results agree."""
+    """(rows only in Spark, rows only in SQL, examples) — both zero when the results agree.
+
+    The Spark result is compared on the columns the SQL names (free-text columns can be left out of the SQL).
+    """
+    names = [d[0] for d in con.execute(sql).description]
+    if all(n in df.columns for n in names):
+        df = df.select(*names)
     a, b = rows_of_spark(df), rows_of_sql(con, sql)
     only_a, only_b = a - b, b - a
     examples = [("spark", r) for r in list(only_a)[:show]] + [("sql", r) for r in list(only_b)[:show]]
