@@ -23,10 +23,10 @@ def _inputs(spark: SparkSession, root: str):
     return valid, enc, types
 
 
-def rule_checks(spark: SparkSession, root: str, include_minimum_volume: bool = False) -> list[DataFrame]:
-    valid, enc, types = _inputs(spark, root)
+def checks_from(valid: DataFrame, enc: DataFrame, types: DataFrame, prac: DataFrame,
+                include_minimum_volume: bool = False) -> list[DataFrame]:
+    """Every rule's result rows from the valid lines and the curated table."""
     metrics = quality.daily_metrics(enc)
-    prac = encounters.practices(spark, root)
     checks = [
         quality.volume_anomaly(metrics),
         quality.completeness(metrics),
@@ -40,25 +40,38 @@ def rule_checks(spark: SparkSession, root: str, include_minimum_volume: bool = F
     return checks
 
 
-def results(spark: SparkSession, root: str, include_minimum_volume: bool = False) -> DataFrame:
+def _catalogue(spark: SparkSession, include_minimum_volume: bool) -> DataFrame:
     cat = quality.rule_catalogue(spark)
-    if include_minimum_volume:
-        cat = cat.withColumn("is_active", F.lit(True))
-    return quality.rule_results(rule_checks(spark, root, include_minimum_volume), cat)
+    return cat.withColumn("is_active", F.lit(True)) if include_minimum_volume else cat
+
+
+def rule_checks(spark: SparkSession, root: str, include_minimum_volume: bool = False) -> list[DataFrame]:
+    valid, enc, types = _inputs(spark, root)
+    return checks_from(valid, enc, types, encounters.practices(spark, root), include_minimum_volume)
+
+
+def results(spark: SparkSession, root: str, include_minimum_volume: bool = False) -> DataFrame:
+    return quality.rule_results(rule_checks(spark, root, include_minimum_volume), _catalogue(spark, include_minimum_volume))
 
 
 def run_quality_job(spark: SparkSession, root: str, store: str, include_minimum_volume: bool = False) -> dict:
     """Run all active rules for every date and store metrics, results, issues and runs.
 
-    Metric history is keyed by date: fresh dates replace their partitions and
-    other dates stay.  Results, issues and runs are appended.  Returns the
-    stored tables, read back.
+    The valid lines and the curated table are stored first, so the four
+    outputs read them instead of each rebuilding them.  Metric history is
+    keyed by date: fresh dates replace their partitions and other dates stay.
+    Results, issues and runs are appended.  Returns the stored tables.
     """
-    valid, enc, types = _inputs(spark, root)
+    raw = encounters.feed(spark, root)
+    types = encounters.encounter_types(spark, root)
     prac = encounters.practices(spark, root)
-    metrics = quality.daily_metrics(enc)
-    storage.overwrite_partitions(metrics, store, "daily_metric_history", ["metric_date"])
-    res = results(spark, root, include_minimum_volume)
+    storage.overwrite(ingest.conform(raw, types), store, "_valid_lines")
+    valid = storage.read(spark, store, "_valid_lines")
+    storage.overwrite(ingest.fold_files(valid), store, "_curated")
+    enc = storage.read(spark, store, "_curated")
+    storage.overwrite_partitions(quality.daily_metrics(enc), store, "daily_metric_history", ["metric_date"], spread=1)
+    res = quality.rule_results(checks_from(valid, enc, types, prac, include_minimum_volume),
+                               _catalogue(spark, include_minimum_volume))
     storage.append(res, store, "dq_result")
     stored = storage.read(spark, store, "dq_result")
     storage.append(quality.issue_details(valid, enc, prac, types), store, "dq_issue_detail")
@@ -82,7 +95,7 @@ def daily_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Profile each encounter date, upserted into a metric history stored under the shared folder."""
     _, enc, _ = _inputs(spark, root)
     store = run_folder(spark, "quality-metrics")
-    storage.overwrite_partitions(quality.daily_metrics(enc), store, "daily_metric_history", ["metric_date"])
+    storage.overwrite_partitions(quality.daily_metrics(enc), store, "daily_metric_history", ["metric_date"], spread=1)
     return _ordered_metrics(storage.read(spark, store, "daily_metric_history"))
 
 
