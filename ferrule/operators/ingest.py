@@ -59,7 +59,9 @@ _COST_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 def file_date_of(name: Column) -> Column:
     """The yyyyMMdd date embedded in a feed file name (null if absent)."""
-    return F.try_to_date(F.regexp_extract(name, r"_([0-9]{8})\.[A-Za-z]+$", 1), "yyyyMMdd")
+    digits = F.regexp_extract(name, r"_([0-9]{8})\.[A-Za-z]+$", 1)
+    iso = F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2))
+    return iso.try_cast("date")
 
 
 def scheduled_load_time(file_date: Column) -> Column:
@@ -73,7 +75,9 @@ def _parse_id(text: Column, bits: int) -> Column:
 
 
 def _parse_date(text: Column) -> Column:
-    return F.when(text.rlike(_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    # The pattern pins the yyyy-MM-dd shape, so a plain cast (which also
+    # rejects impossible days such as Feb 30) parses it without a formatter.
+    return F.when(text.rlike(_DATE_PATTERN), text.try_cast("date"))
 
 
 def _parse_cost(text: Column) -> Column:
