@@ -175,8 +175,8 @@ def replay_queue(cands: DataFrame, pol: DataFrame, first_day, last_day, run_hour
     ageing_days = admitted.filter(
         (F.col("alert_code") != alerts.AGEING_CODE) & (F.col("esc_day") <= last_day)
     ).select(F.col("esc_day").alias("offer_day")).distinct()
-    ageing_ok = active.filter(F.col("alert_code") == alerts.AGEING_CODE)
-    ageing = ageing_days.crossJoin(ageing_ok.select("alert_code", "dedupe_window_minutes"))
+    ageing_ok = active.filter(F.col("alert_code") == alerts.AGEING_CODE).select("alert_code", "dedupe_window_minutes")
+    ageing = ageing_days.withColumn("alert_code", F.lit(alerts.AGEING_CODE)).join(ageing_ok, "alert_code")
     ageing = ageing.withColumn(
         "_gap", F.datediff("offer_day", F.lag("offer_day").over(Window.partitionBy("alert_code").orderBy("offer_day")))
     ).filter(F.col("_gap").isNull() | (F.col("_gap") * day_minutes > F.col("dedupe_window_minutes")))
@@ -194,7 +194,10 @@ def monitoring_replay(spark: SparkSession, root: str) -> DataFrame:
     bounds = file_dates(spark, root).agg(F.min("file_date").alias("lo"), F.max("file_date").alias("hi")).first()
     first_day = F.date_add(F.lit(bounds["lo"]), 1)
     last_day = F.date_add(F.lit(bounds["hi"]), 1)
-    q = replay_queue(candidates(spark, root), policies(spark, root), first_day, last_day)
+    # The replay reads the candidates in several branches; store them once.
+    store = run_folder(spark, "monitoring-replay")
+    storage.overwrite(candidates(spark, root), store, "_candidates")
+    q = replay_queue(storage.read(spark, store, "_candidates"), policies(spark, root), first_day, last_day)
     return q.groupBy("alert_code", "alert_status").agg(F.count(F.lit(1)).alias("alerts"))
 
 
