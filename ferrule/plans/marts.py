@@ -7,6 +7,8 @@ stored contents as a whole, so a repeated run stores identical marts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +36,24 @@ MARTS = {
 }
 
 
-def refresh_marts(spark: SparkSession, enc: DataFrame, store: str) -> DataFrame:
-    """Overwrite each mart under ``store``/marts; returns (mart_name, row_count) of the stored marts."""
+def refresh_marts(spark: SparkSession, enc: DataFrame, store: str, parallel_jobs: int = 4) -> DataFrame:
+    """Overwrite each mart under ``store``/marts; returns (mart_name, row_count) of the stored marts.
+
+    The marts only read the stored snapshot and never each other, so up to
+    ``parallel_jobs`` of their writes run as concurrent Spark jobs; each is a
+    small job that alone would leave most executor slots idle.
+    """
     storage.overwrite(enc, store, "curated_snapshot")
     snap = storage.read(spark, store, "curated_snapshot")
+
+    def write(name: str) -> None:
+        storage.overwrite(MARTS[name](snap), f"{store}/marts", name)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for done in [pool.submit(write, name) for name in MARTS]:
+            done.result()
     counts = None
-    for name, build in MARTS.items():
-        storage.overwrite(build(snap), f"{store}/marts", name)
+    for name in MARTS:
         c = storage.read(spark, f"{store}/marts", name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("mart_name"), "row_count"
         )
