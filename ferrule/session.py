@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,9 +9,11 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ferrule") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "ferrule", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session configured the way the library expects (UTC, AQE, no UI)."""
-    return (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -24,34 +24,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ferru
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage; it is read from the
-    session.  Only when it is unset (a local test run) is a fresh temporary
-    folder chosen and registered, so later calls in the session agree.
+    Every executor must reach it, so no machine-local folder stands in when the
+    setting is missing: that raises an error.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
-        jsc = spark.sparkContext._jsc.sc()
-        opt = jsc.getCheckpointDir()
-        if opt.isDefined():
-            value = opt.get()
-    if not value:
-        value = tempfile.mkdtemp(prefix="ferrule-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, value)
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
     spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared folder for one job run."""
-    base = shared_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new, unique folder under the shared folder for one job run; writing creates it."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -12,10 +12,9 @@ from ferrule.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=4, app="ferrule-tests")
+    folder = tempfile.mkdtemp(prefix="ferrule-test-ckpt-")
+    session = local_session(cores=4, shuffle_partitions=4, app="ferrule-tests", checkpoint_dir=folder)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ferrule-test-ckpt-"))
     yield session
 
 
