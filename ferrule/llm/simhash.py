@@ -8,13 +8,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrule.llm.components import connected_components
 from ferrule.llm.grouping import close_pairs, comparison_blocks, spanning_links
-from ferrule.llm.support import column_array, stored, text_slices, whole_groups, words_of
+from ferrule.llm.support import column_array, joined, stored, text_slices, whole_groups, words_of
+from ferrule.llm.xxh import xxh64
 
 #: Seed of the XXH64 hash of shingles.
 SEED = 42
@@ -50,22 +50,17 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def _of_words(words: pa.Array, starts: np.ndarray, shingle: int) -> np.ndarray:
     """Fingerprints of the texts whose words begin at ``starts``."""
-    ends = np.cumsum(np.asarray(pc.binary_length(words)).astype(np.int64) + 1)
-    begins = np.concatenate([[0], ends]).tolist()
-    joined = b" ".join(words.cast(pa.large_binary()).to_pylist())
-    out = np.zeros(len(starts) - 1, np.uint64)
-    digest = xxhash.xxh64_intdigest
-    for i, (first, last) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
-        if first == last:
-            continue
-        count = max(1, last - first - shingle + 1)
-        size = min(shingle, last - first)
-        hashes = np.fromiter(
-            (digest(joined[a : b - 1], SEED) for a, b in zip(begins[first : first + count], begins[first + size :])),
-            np.uint64,
-            count,
-        )
-        out[i] = _majority(hashes)
+    after = np.cumsum(np.asarray(pc.binary_length(words)).astype(np.int64) + 1)
+    begins, ends = np.concatenate([[0], after[:-1]]), after - 1
+    sizes = np.diff(starts)
+    counts = np.where(sizes > 0, np.maximum(sizes - shingle + 1, 1), 0)
+    offsets = np.concatenate([[0], np.cumsum(counts)])
+    first = np.repeat(starts[:-1] - offsets[:-1], counts) + np.arange(offsets[-1])
+    last = first + np.repeat(np.minimum(sizes, shingle), counts) - 1
+    hashes = xxh64(joined(words), begins[first], ends[last], SEED) if len(first) else np.zeros(0, np.uint64)
+    out = np.zeros(len(sizes), np.uint64)
+    for i in np.flatnonzero(sizes).tolist():
+        out[i] = _majority(hashes[offsets[i] : offsets[i + 1]])
     return out
 
 

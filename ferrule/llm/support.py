@@ -15,7 +15,7 @@ from ferrule.session import run_folder
 #: Distinct words whose hash a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 #: Text that a Python worker turns into arrays at once.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -30,16 +30,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches where their texts exceed ``SLICE_BYTES``, so that working memory stays bounded.
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches where their texts exceed ``limit`` bytes (``SLICE_BYTES``), so that working memory stays bounded.
 
     A longer text comes alone and whole.
     """
+    limit = limit or SLICE_BYTES
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)).astype(np.int64)
         first, held = 0, 0
         for row, size in enumerate(sizes.tolist()):
-            if row > first and held + size > SLICE_BYTES:
+            if row > first and held + size > limit:
                 yield batch.slice(first, row - first)
                 first, held = row, 0
             held += size
@@ -61,6 +64,19 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(pa.array(full)), before[offsets]
 
 
+def joined(words: pa.Array) -> bytes:
+    """The words with a space between them."""
+    words = words.cast(pa.large_binary())
+    whole = pa.LargeListArray.from_arrays(pa.array([0, len(words)], pa.int64()), words)
+    return pc.binary_join(whole, pa.scalar(b" ", pa.large_binary()))[0].as_py()
+
+
+def distinct_words(words: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """The distinct words, and the number of each word among them."""
+    coded = words.cast(pa.large_binary()).dictionary_encode()
+    return joined(coded.dictionary).split(b" ") if len(words) else [], np.asarray(coded.indices)
+
+
 class WordHashes:
     """64-bit hashes of words; every distinct word of a batch is hashed once."""
 
@@ -68,20 +84,16 @@ class WordHashes:
         self.known: dict[bytes, int] = {}
 
     def __call__(self, words: pa.Array) -> np.ndarray:
-        if not len(words):
-            return np.zeros(0, np.uint64)
-        coded = words.cast(pa.large_binary()).dictionary_encode()
-        if isinstance(coded, pa.ChunkedArray):
-            coded = coded.combine_chunks()
+        distinct, codes = distinct_words(words)
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         known, hashes = self.known, []
-        for word in coded.dictionary.to_pylist():
+        for word in distinct:
             value = known.get(word)
             if value is None:
                 value = known[word] = xxhash.xxh3_64_intdigest(word)
             hashes.append(value)
-        return np.array(hashes, np.uint64)[np.asarray(coded.indices)]
+        return np.array(hashes, np.uint64)[codes]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
