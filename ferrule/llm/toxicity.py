@@ -25,6 +25,8 @@ SIZES = (4, 5)
 BUCKETS = 1 << 20
 #: Characters added to a text's length, so that one n-gram in a short text is no high rate.
 SMOOTHING = 400
+#: Text whose n-grams are all held at once in training.
+COUNTED_BYTES = 500_000
 
 
 @dataclass
@@ -100,7 +102,7 @@ def train(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts_with, occurrences = np.zeros((2, BUCKETS), np.int64), np.zeros((2, BUCKETS), np.int64)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=COUNTED_BYTES):
             row, bucket, counts, _ = _grams(batch.column("text"), None)
             label = np.asarray(batch.column("label"))[row]
             for k in (0, 1):
