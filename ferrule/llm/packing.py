@@ -15,16 +15,29 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from ferrule.llm.support import REMEMBERED_WORDS, column_array, stored, text_slices, words_of
+from ferrule.llm.support import REMEMBERED_WORDS, column_array, distinct_words, stored, text_slices, words_of
 
 #: Token after every text.
 END = 0
 
 
+def _separated(texts: pa.Array) -> pa.Array:
+    """The same texts as far as tokens go, but with fewer distinct words.
+
+    Tokens never reach from a letter to punctuation or a digit and do not tell
+    upper from lower case.  Texts that may spell out a special token stay.
+    """
+    texts = pc.fill_null(texts, "")
+    if pc.any(pc.match_substring(texts, "<|")).as_py():
+        return texts
+    return pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([!-@\[-`{-~])", r"\1 \2")
+
+
 class _WordTokens:
     """Token ids of words; each distinct word is tokenised once.
 
@@ -36,17 +49,16 @@ class _WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each word."""
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct, codes = distinct_words(words)
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         new = [w for w in distinct if w not in self.known]
         if new:
-            done = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            done = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(done.ids, "<u4")
             ends = np.cumsum(np.bincount(np.array(done.word_ids, np.int64), minlength=len(new))).tolist()
             for word, first, last in zip(new, [0, *ends], ends):
@@ -54,7 +66,6 @@ class _WordTokens:
         each = [self.known[w] for w in distinct]
         sizes = np.array([len(x) // 4 for x in each], np.int64)
         flat, firsts = np.frombuffer(b"".join(each), "<u4"), np.cumsum(sizes) - sizes
-        codes = np.asarray(coded.indices)
         counts = sizes[codes]
         return flat[np.repeat(firsts[codes] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())], counts
 
@@ -81,7 +92,7 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens_of = _WordTokens(vocabulary.value)
         for batch in text_slices(batches):
-            words, starts = words_of(batch.column("text"))
+            words, starts = words_of(_separated(batch.column("text")))
             ids, counts = tokens_of(words)
             before = np.concatenate([[0], np.cumsum(counts)])[starts]
             lengths = np.diff(before) + 1
