@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrule.llm.support import REMEMBERED_WORDS, mixed, text_slices, words_of
+from ferrule.llm.support import REMEMBERED_WORDS, distinct_words, mixed, text_slices, words_of
 
 #: Items that one pass over the texts looks for; their words are sent to every executor.
 ITEMS_AT_ONCE = 20_000
 #: Walks of each window, and places sampled from each walk.
-WALKS, PLACES = 12, 2
+WALKS, PLACES = 16, 2
+#: Places are sampled from this many steps for each word; later a walk may have left its window.
+STEPS = 1.7
 #: Shorter items are too common to tell anything.
 LEAST_WORDS = 5
 #: Windows that are embedded at once.
@@ -87,9 +89,9 @@ def _gram_keys(words: np.ndarray, run: int) -> np.ndarray:
 
 
 def walk_keys(windows: np.ndarray, sizes: np.ndarray, walk: int) -> np.ndarray:
-    """The hash key of each window from ``PLACES`` places of one random walk of three times its length."""
+    """The hash key of each window from ``PLACES`` places of one random walk."""
     rng = np.random.default_rng(walk)
-    sampled = np.sort((rng.random(PLACES)[None, :] * 3 * sizes[:, None]).astype(np.int64), axis=1)
+    sampled = np.sort((rng.random(PLACES)[None, :] * STEPS * sizes[:, None]).astype(np.int64), axis=1)
     at, rows = np.zeros(len(windows), np.int64), np.arange(len(windows))
     padded = np.pad(windows, ((0, 0), (0, 1)))
     key = np.zeros(len(windows), np.uint64)
@@ -206,17 +208,17 @@ def _search(texts: DataFrame, index: ItemIndex) -> DataFrame:
         index, known = sent.value, {}
         for batch in text_slices(batches):
             words, starts = words_of(batch.column("text"))
-            coded = words.dictionary_encode()
+            distinct, codes = distinct_words(words)
             if len(known) > REMEMBERED_WORDS:
                 known = {}
             numbers = []
-            for word in coded.dictionary.to_pylist():
+            for word in distinct:
                 number = known.get(word)
                 if number is None:
-                    plain = plain_word(word)
+                    plain = plain_word(word.decode())
                     number = known[word] = index.vocabulary.get(plain, 0) if plain else -1
                 numbers.append(number)
-            numbered = np.array(numbers, np.int64)[np.asarray(coded.indices)]
+            numbered = np.array(numbers, np.int64)[codes]
             worded = np.flatnonzero(numbered >= 0)  # punctuation alone is no word
             before = np.concatenate([[0], np.cumsum(numbered >= 0)])[starts]
             rows = _leaks(numbered[worded], before, index)
