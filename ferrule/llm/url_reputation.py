@@ -64,8 +64,9 @@ def judge_pages(
     ``rules`` are pairs of a prefix ``host/path`` and ``allow`` or ``block``; the
     longest that covers a page decides.  Other pages are blocked if even the
     lower bound of their host's posterior rate of blocked pages exceeds
-    ``limit``: a host is condemned on evidence, not for want of it.  ``strength``
-    is the number of pages that a level's prior counts as.
+    ``limit``.  A host without labelled pages has only the rates of the levels
+    above it to go by.  ``strength`` is the number of pages that a level's prior
+    counts as.
 
     A null url, or one without ``://``, has an empty host and path; such pages
     share the reputation of the empty host.  Repeated rows count as pages of
