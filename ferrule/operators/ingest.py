@@ -81,7 +81,10 @@ def _parse_date(text: Column) -> Column:
 
 
 def _parse_cost(text: Column) -> Column:
-    return F.when(text.rlike(_COST_PATTERN), F.round(text.try_cast("decimal(38,10)"), 2))
+    """The cost as sent; null if it is no number or too large for the curated table once rounded."""
+    exact = text.try_cast("decimal(38,10)")
+    fits = F.round(exact, 2).try_cast("decimal(12,2)").isNotNull()
+    return F.when(text.rlike(_COST_PATTERN) & fits, exact)
 
 
 def validate(raw: DataFrame, encounter_types: DataFrame) -> DataFrame:
@@ -146,7 +149,7 @@ def conform(raw: DataFrame, encounter_types: DataFrame) -> DataFrame:
         F.col("_type_name").alias("encounter_type_name"),
         F.col("_clinician_id").alias("clinician_id"),
         F.col("_diagnosis").alias("diagnosis_code"),
-        F.col("_cost").cast("decimal(12,2)").alias("cost"),
+        F.round("_cost", 2).cast("decimal(12,2)").alias("cost"),
         F.col("_file_date").alias("source_file_date"),
         "source_file_name",
         "line_number",
@@ -196,12 +199,14 @@ def merge_into(existing: DataFrame, batch: DataFrame, load_time=scheduled_load_t
     (date in name, name) order wins, whichever was loaded first; the creation
     time is that of the earliest file carrying the key.  So the merge is
     associative and commutative: loading files in one batch, in several
-    batches or in a different arrival order gives the same table, and
-    reloading a file changes nothing.  Rows are never deleted.
+    batches or in a different arrival order gives the same table.  A file that
+    is loaded again brings its own corrections.  Rows are never deleted.
     """
     keep = [c for c in CURATED_COLUMNS if c not in BUSINESS_KEY]
-    both = existing.select(*BUSINESS_KEY, *keep).unionByName(batch.select(*BUSINESS_KEY, *keep))
-    order = F.struct(file_date_of(F.col("source_file_name")), F.col("source_file_name"))
+    both = existing.select(*BUSINESS_KEY, *keep, F.lit(False).alias("_loaded_now")).unionByName(
+        batch.select(*BUSINESS_KEY, *keep, F.lit(True).alias("_loaded_now"))
+    )
+    order = F.struct(file_date_of(F.col("source_file_name")), F.col("source_file_name"), F.col("_loaded_now"))
     values = F.struct("encounter_type_name", "diagnosis_code", "cost", "source_file_date", "source_file_name",
                       "updated_datetime")
     agg = both.groupBy(*BUSINESS_KEY).agg(
