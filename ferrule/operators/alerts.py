@@ -317,7 +317,7 @@ def apply_actions(queue: DataFrame, actions: DataFrame) -> DataFrame:
     return q.select(
         "alert_id",
         F.coalesce("_status", "alert_status").alias("alert_status"),
-        F.coalesce("_sent.recipient", "sent_to").alias("sent_to"),
+        F.when(F.col("_sent").isNotNull(), F.col("_sent.recipient")).otherwise(F.col("sent_to")).alias("sent_to"),
         F.coalesce("_sent.action_datetime", "sent_datetime").alias("sent_datetime"),
         F.when(F.col("_failed").isNotNull(), F.col("_failed.failure_reason")).otherwise(F.col("failure_reason")).alias("failure_reason"),
         (F.col("retry_count") + F.coalesce("_fails", F.lit(0))).cast("int").alias("retry_count"),

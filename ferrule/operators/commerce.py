@@ -77,12 +77,13 @@ def revenue_growth(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> D
     m = j.groupBy(F.col("p_type").alias("product_type"), month_start(F.to_date("o_orderdate")).alias("month_start")).agg(
         F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue")
     )
-    prev = m.select("product_type", F.add_months("month_start", 1).alias("month_start"),
+    prev = m.select(F.col("product_type").alias("_type"), F.add_months("month_start", 1).alias("_month"),
                     F.col("revenue").alias("prev_revenue"))
-    r = m.join(prev, ["product_type", "month_start"], "left")
+    same = F.col("product_type").eqNullSafe(F.col("_type")) & (F.col("month_start") == F.col("_month"))
+    r = m.join(prev, same, "left")
     change = F.col("revenue") - F.col("prev_revenue")
     return r.select("product_type", "month_start", "revenue", "prev_revenue", change.alias("revenue_change"),
-                    (change / F.col("prev_revenue") * 100).alias("change_pct"))
+                    (F.try_divide(change, F.col("prev_revenue")) * 100).alias("change_pct"))
 
 
 def rebate_tier_table(spark: SparkSession) -> DataFrame:
@@ -93,7 +94,8 @@ def rebate_tiers(issued: DataFrame, unissued: DataFrame, tiers: DataFrame) -> Da
     """Profit per account over issued and unissued order lines, its tier and rebate.
 
     Both inputs are (account_id, order_year, profit) lines; tiers are a small
-    table of lower bounds, matched by a broadcast range condition.
+    table of lower bounds, matched by a broadcast range condition.  Accounts
+    below the lowest bound stay, without a tier and with no rebate.
     """
     lines = issued.withColumn("issued", F.lit(True)).unionByName(unissued.withColumn("issued", F.lit(False)))
     acc = lines.groupBy("account_id", "order_year").agg(
@@ -103,7 +105,7 @@ def rebate_tiers(issued: DataFrame, unissued: DataFrame, tiers: DataFrame) -> Da
     )
     t = tiers.select("tier", "lower_bound", "rebate_rate")
     ordered = F.broadcast(t)
-    j = acc.join(ordered, acc["profit"] >= ordered["lower_bound"])
+    j = acc.join(ordered, acc["profit"] >= ordered["lower_bound"], "left")
     best = j.groupBy("account_id", "order_year").agg(F.max_by(F.struct("tier", "rebate_rate"), "lower_bound").alias("_t"),
                                                      F.first("issued_profit").alias("issued_profit"),
                                                      F.first("unissued_profit").alias("unissued_profit"),
@@ -111,8 +113,8 @@ def rebate_tiers(issued: DataFrame, unissued: DataFrame, tiers: DataFrame) -> Da
     return best.select(
         "account_id", "order_year", F.round("issued_profit", 2).alias("issued_profit"),
         F.round("unissued_profit", 2).alias("unissued_profit"), F.round("profit", 2).alias("profit"),
-        F.col("_t.tier").alias("tier"), F.col("_t.rebate_rate").alias("rebate_rate"),
-        F.round(F.col("profit") * F.col("_t.rebate_rate"), 2).alias("rebate_amount"),
+        F.col("_t.tier").alias("tier"), F.coalesce("_t.rebate_rate", F.lit(0.0)).alias("rebate_rate"),
+        F.round(F.col("profit") * F.coalesce("_t.rebate_rate", F.lit(0.0)), 2).alias("rebate_amount"),
     )
 
 

@@ -94,9 +94,9 @@ def runner_performance(items: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def revenue_report(items: DataFrame, runs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per delivered, rated order: times, speed, item count and revenue (base price plus extra charges)."""
+    """Per delivered order, rated or not: times, speed, item count and revenue (base price plus extra charges)."""
     o = _order_level(items, runs).filter("delivered")
-    o = o.join(ratings.select("order_id", "rating"), "order_id")
+    o = o.join(ratings.select("order_id", "rating"), "order_id", "left")
     rev = F.col("base_revenue") + F.col("extras") * EXTRA_CHARGE
     return o.select(
         "order_id", "customer_id", "runner_id", "rating", "order_time", "pickup_time", "pickup_minutes",

@@ -114,3 +114,20 @@ def before_after_by_year(weekly: DataFrame) -> DataFrame:
     )
     diff = F.col("after_sales") - F.col("before_sales")
     return r.select("*", diff.alias("difference"), pct(diff, F.col("before_sales")).alias("pct_change"))
+
+
+def period_totals(weekly: DataFrame) -> DataFrame:
+    """Weekly rows by year and weekday, sales by region and month, and transactions by platform."""
+
+    def group(name: str, value, total, month=None):
+        return F.struct(
+            F.lit(name).alias("breakdown"), value.cast("string").alias("group_value"),
+            (F.lit(None) if month is None else month).cast("int").alias("month_number"), total.cast("bigint").alias("_n"),
+        )
+
+    each = weekly.select(F.inline(F.array(
+        group("year", F.col("calendar_year"), F.lit(1)), group("weekday", F.date_format("week_date", "EEEE"), F.lit(1)),
+        group("region_month", F.col("region"), F.col("sales"), F.col("month_number")),
+        group("platform", F.col("platform"), F.col("transactions")),
+    )))
+    return each.groupBy("breakdown", "group_value", "month_number").agg(F.sum("_n").alias("total"))

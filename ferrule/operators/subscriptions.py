@@ -7,12 +7,13 @@ order is start date, then ``history_seq``.  Plans: 0 trial, 1 basic monthly,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrule.functions.numeric import half_up, int_div
 
 TRIAL, BASIC, PRO, ANNUAL, CHURN = 0, 1, 2, 3, 4
+PLAN_NAMES = ("trial", "basic monthly", "pro monthly", "pro annual", "churn")
 
 
 def _ordered(subs: DataFrame) -> Window:
@@ -83,3 +84,27 @@ def downgrades(subs: DataFrame, before: str, from_plan: int = PRO, to_plan: int
     s = subs.withColumn("_next", F.lead("plan_id").over(_ordered(subs)))
     hit = (F.col("plan_id") == from_plan) & (F.col("start_date") < F.lit(before).cast("date")) & (F.col("_next") == to_plan)
     return s.agg(F.count_if(hit).alias("downgrades"))
+
+
+def annual_upgrades(subs: DataFrame, by: str) -> DataFrame:
+    """Customers on the annual plan by a date, and mean days from trial to every annual start."""
+    trial = subs.filter(F.col("plan_id") == TRIAL).groupBy("customer_id").agg(F.min("start_date").alias("_trial"))
+    annual = subs.filter(F.col("plan_id") == ANNUAL).join(trial, "customer_id", "left")
+    return annual.agg(
+        F.countDistinct(F.when(F.col("start_date") <= F.lit(by).cast("date"), F.col("customer_id"))).alias("upgraded_customers"),
+        F.count(F.lit(1)).alias("annual_starts"),
+        F.round(F.avg(F.datediff("start_date", "_trial"))).cast("bigint").alias("avg_days"),
+    )
+
+
+def plan_start_counts(subs: DataFrame, after: str) -> DataFrame:
+    """Trial starts by month of the year, and starts of each plan after a date."""
+    plan = F.element_at(F.array(*map(F.lit, PLAN_NAMES)), F.col("plan_id").cast("int") + 1)
+
+    def group(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("breakdown"), value.cast("string").alias("group_value"))
+
+    month = F.when(F.col("plan_id") == TRIAL, group("trial_month", F.month("start_date")))
+    late = F.when(F.col("start_date") > F.lit(after).cast("date"), group("after_date", plan))
+    groups = F.filter(F.array(month, late), lambda g: g.isNotNull())
+    return subs.select(F.inline(groups)).groupBy("breakdown", "group_value").agg(F.count(F.lit(1)).alias("starts"))
