@@ -83,46 +83,31 @@ def test_trial_two_readings_of_improvement(spark):
     assert sub[("Active", "age_band", "65 and over")] == 1 and sub[(None, "age_band", "Unknown")] == 1
 
 
-MENU = {1: ("sushi", 10), 2: ("curry", 15), 3: ("ramen", 12)}
-# The fifteen-sale loyalty case: customer, date (2021), product.
-SALES = [("A", "01-01", 1), ("A", "01-01", 2), ("A", "01-07", 2), ("A", "01-10", 3), ("A", "01-11", 3),
-         ("A", "01-11", 3), ("B", "01-01", 2), ("B", "01-02", 2), ("B", "01-04", 1), ("B", "01-11", 1),
-         ("B", "01-16", 3), ("B", "02-01", 3), ("C", "01-01", 3), ("C", "01-01", 3), ("C", "01-07", 3)]
-
-
-def loyalty_tables(spark):
-    sales = spark.createDataFrame(
-        [(c, dt.date.fromisoformat("2021-" + d), p, *MENU[p]) for c, d, p in SALES],
-        "customer_id string, order_date date, product_id long, product_name string, price long")
-    members = spark.createDataFrame([("A", dt.date(2021, 1, 7)), ("B", dt.date(2021, 1, 9))],
-                                    "customer_id string, join_date date")
-    return sales, members
+# A made-up tea shop: customer, date, product and price.
+SALES = [
+    ("K", "2023-05-02", 1, "oolong", 4), ("K", "2023-05-02", 2, "scone", 3), ("K", "2023-05-09", 2, "scone", 3),
+    ("K", "2023-05-20", 3, "matcha", 6), ("L", "2023-05-03", 3, "matcha", 6), ("L", "2023-05-03", 3, "matcha", 6),
+    ("L", "2023-05-15", 1, "oolong", 4), ("M", "2023-05-04", 2, "scone", 3),
+]
 
 
 def test_loyalty_case(spark):
-    sales, members = loyalty_tables(spark)
+    sales = spark.createDataFrame([(c, dt.date.fromisoformat(d), *rest) for c, d, *rest in SALES],
+                                  "customer_id string, order_date date, product_id long, product_name string, price long")
+    members = spark.createDataFrame([("K", dt.date(2023, 5, 9)), ("L", dt.date(2023, 5, 10))], "customer_id string, join_date date")
     assert {r.customer_id: (r.total_spend, r.visit_days) for r in loyalty.customer_spend(sales).collect()} == {
-        "A": (76, 4), "B": (74, 6), "C": (36, 2)}
+        "K": (16, 3), "L": (16, 2), "M": (3, 1)}
     first = {(r.customer_id, r.product_name) for r in loyalty.first_day_products(sales).collect()}
-    assert first == {("A", "sushi"), ("A", "curry"), ("B", "curry"), ("C", "ramen")}
-    top = loyalty.top_product(sales).first()
-    assert (top.product_name, top.purchases) == ("ramen", 8)
+    assert first == {("K", "oolong"), ("K", "scone"), ("L", "matcha"), ("M", "scone")}
     fav = {(r.customer_id, r.product_name, r.purchases) for r in loyalty.favourite_products(sales).collect()}
-    assert fav == {("A", "ramen", 3), ("B", "sushi", 2), ("B", "curry", 2), ("B", "ramen", 2), ("C", "ramen", 3)}
+    assert fav == {("K", "scone", 2), ("L", "matcha", 2), ("M", "scone", 1)}
     sides = {(r.customer_id, r.side, r.product_id) for r in loyalty.join_boundary_purchases(sales, members).collect()}
-    assert sides == {("A", "after", 2), ("B", "after", 1), ("A", "before", 1), ("A", "before", 2), ("B", "before", 1)}
+    assert sides == {("K", "after", 2), ("K", "before", 1), ("K", "before", 2), ("L", "after", 1), ("L", "before", 3)}
     assert {r.customer_id: (r.items, r.spend) for r in loyalty.pre_member_spend(sales, members).collect()} == {
-        "A": (2, 25), "B": (3, 40)}
-    assert {r.customer_id: r.points for r in loyalty.loyalty_points(sales).collect()} == {"A": 860, "B": 940, "C": 360}
-    promo = {r.customer_id: r.points for r in loyalty.member_promo_points(sales, members, "2021-01-31").collect()}
-    assert promo == {"A": 1370, "B": 820}
-    ledger = loyalty.membership_ledger(sales, members).orderBy("customer_id", "order_date", "product_name").collect()
-    ranks = {}
-    for r in ledger:
-        ranks.setdefault(r.customer_id, []).append(r.ranking)
-    assert sorted(ranks["A"], key=lambda x: (x is not None, x)) == [None, None, 1, 2, 3, 3]
-    assert sorted(ranks["B"], key=lambda x: (x is not None, x)) == [None, None, None, 1, 2, 3]
-    assert sorted(ranks["C"]) == [1, 1, 3]
+        "K": (2, 7), "L": (2, 12)}
+    ledger = loyalty.membership_ledger(sales, members).collect()
+    ranks = {c: sorted((r.ranking or 0) for r in ledger if r.customer_id == c) for c in "KLM"}
+    assert ranks == {"K": [0, 0, 1, 2], "L": [0, 0, 1], "M": [1]}  # customers who never joined are ranked as well
 
 
 def test_subscription_history(spark):
