@@ -56,9 +56,9 @@ def _record(id_: str, url: str | None, payload: bytes, refers_to: str | None, da
 
 def _dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary from a few pages; empty if there are too few to learn from."""
-    start = F.substring("payload", 1, SAMPLE_BYTES)
-    picked = pages.select(F.xxhash64("id", "url").alias("order"), start.alias("start")).orderBy("order").limit(SAMPLE)
-    samples = [_record("urn:page:0", None, bytes(r["start"]), None, "") for r in picked.collect()]
+    picked = [r["id"] for r in pages.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()]
+    starts = pages.filter(F.col("id").isin(picked)).select(F.substring("payload", 1, SAMPLE_BYTES).alias("start"))
+    samples = [_record("urn:page:0", None, bytes(r["start"]), None, "") for r in starts.limit(SAMPLE).collect()]
     try:
         return zstandard.train_dictionary(32_000, samples).as_bytes() if samples else b""
     except zstandard.ZstdError:
