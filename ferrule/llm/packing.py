@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from ferrule.llm.support import REMEMBERED_WORDS, column_array, distinct_words, stored, text_slices, words_of
+from ferrule.llm.support import column_array, distinct_words, stored, text_slices, words_of
 
 #: Token after every text.
 END = 0
+#: Distinct words whose tokens a Python worker remembers before it starts afresh (about 160 MB).
+REMEMBERED_WORDS = 800_000
+#: Words handed to the tokenizer at once.
+TOGETHER = 10_000
 
 
 def _separated(texts: pa.Array) -> pa.Array:
@@ -57,11 +62,12 @@ class _WordTokens:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         new = [w for w in distinct if w not in self.known]
-        if new:
-            done = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
+        for k in range(0, len(new), TOGETHER):  # the tokenizer needs far more memory than the ids it returns
+            part = new[k : k + TOGETHER]
+            done = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(done.ids, "<u4")
-            ends = np.cumsum(np.bincount(np.array(done.word_ids, np.int64), minlength=len(new))).tolist()
-            for word, first, last in zip(new, [0, *ends], ends):
+            ends = np.cumsum(np.bincount(np.array(done.word_ids, np.int64), minlength=len(part))).tolist()
+            for word, first, last in zip(part, [0, *ends], ends):
                 self.known[word] = ids[first:last].tobytes()
         each = [self.known[w] for w in distinct]
         sizes = np.array([len(x) // 4 for x in each], np.int64)
@@ -70,6 +76,12 @@ class _WordTokens:
         return flat[np.repeat(firsts[codes] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())], counts
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(tokenizer_json: str) -> _WordTokens:
+    """One for each vocabulary, so that the tasks of a Python worker share what it knows."""
+    return _WordTokens(tokenizer_json)
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str | None = None,
@@ -90,7 +102,7 @@ def token_pieces(
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(path).read_text())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens_of = _WordTokens(vocabulary.value)
+        tokens_of = _word_tokens(vocabulary.value)
         for batch in text_slices(batches):
             words, starts = words_of(_separated(batch.column("text")))
             ids, counts = tokens_of(words)
