@@ -41,7 +41,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every piece, with the sequence of 2048 tokens and the offset where it goes."""
-    return packing.pack(packing.token_pieces(docs)).withColumnRenamed("id", "doc_id")
+    return packing.pack_texts(docs).withColumnRenamed("id", "doc_id")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -10,7 +10,7 @@ each length and looks up their places; texts and tokens stay where they are.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,14 +19,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from ferrule.llm.support import column_array, distinct_words, stored, text_slices, words_of
 
+#: A pass over the batches of a task.
+Pass = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+#: Which piece of its length a row is: the task that made it, and its number there.
+NUMBER = (StructField("_task", IntegerType()), StructField("_nth", LongType()))
 #: Token after every text.
 END = 0
-#: Distinct words whose tokens a Python worker remembers before it starts afresh (about 160 MB).
-REMEMBERED_WORDS = 800_000
+#: Distinct words whose tokens a Python worker remembers before it starts afresh (about 80 MB).
+REMEMBERED_WORDS = 400_000
 #: Words handed to the tokenizer at once.
 TOGETHER = 10_000
 
@@ -82,22 +86,7 @@ def _word_tokens(tokenizer_json: str) -> _WordTokens:
     return _WordTokens(tokenizer_json)
 
 
-def token_pieces(
-    docs: DataFrame,
-    tokenizer_file: str | None = None,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    capacity: int = 2048,
-) -> DataFrame:
-    """``id``, ``piece``, ``start``, ``length`` and ``token_ids`` of every text.
-
-    The ids of a text, followed by one end token, are cut into pieces of
-    ``capacity`` only where they exceed it.  ``token_ids`` holds them as
-    little-endian unsigned 32-bit integers.  Null and empty texts have just the
-    end token.  Repeated rows and rows without an id are treated like others.
-    ``tokenizer_file`` must be a vocabulary that drops white space; by default
-    it is the word-level vocabulary in the folder ``TOKENIZER_DIR`` names.
-    """
+def _tokenising(docs: DataFrame, tokenizer_file: str | None, capacity: int) -> Pass:
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(path).read_text())
 
@@ -129,10 +118,38 @@ def token_pieces(
                 names=["id", "piece", "start", "length", "token_ids"],
             )
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, StructType([StructField("id", docs.schema[id_col].dataType)]).simpleString()[7:-1].replace("id:", "id ", 1)
-        + ", piece int, start long, length long, token_ids binary",
-    )
+    return run
+
+
+def _piece_fields(docs: DataFrame, id_col: str) -> list[StructField]:
+    return [
+        StructField("id", docs.schema[id_col].dataType), StructField("piece", IntegerType()),
+        StructField("start", LongType()), StructField("length", LongType()), StructField("token_ids", BinaryType()),
+    ]
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+
+
+def token_pieces(
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    capacity: int = 2048,
+) -> DataFrame:
+    """``id``, ``piece``, ``start``, ``length`` and ``token_ids`` of every text.
+
+    The ids of a text, followed by one end token, are cut into pieces of
+    ``capacity`` only where they exceed it.  ``token_ids`` holds them as
+    little-endian unsigned 32-bit integers.  Null and empty texts have just the
+    end token.  Repeated rows and rows without an id are treated like others.
+    ``tokenizer_file`` must be a vocabulary that drops white space; by default
+    it is the word-level vocabulary in the folder ``TOKENIZER_DIR`` names.
+    """
+    run = _tokenising(docs, tokenizer_file, capacity)
+    return _texts(docs, id_col, text_col).mapInArrow(run, StructType(_piece_fields(docs, id_col)))
 
 
 def fill_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, list[tuple[int, int]]]]:
@@ -176,16 +193,7 @@ def fill_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, list[tup
     return bins
 
 
-def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 2048) -> DataFrame:
-    """``pieces`` with the ``sequence_id`` each goes to and its ``offset`` there.
-
-    Offsets run from 0 without gaps.  Lengths must lie between 1 and
-    ``capacity``.  All columns stay; existing columns named like the two new
-    ones are replaced.  An empty table stays empty.
-    """
-    pieces = pieces.drop("sequence_id", "offset", "_task", "_nth")
-    schema = StructType([*pieces.schema.fields, StructField("_task", IntegerType()), StructField("_nth", LongType())])
-
+def _numbering(length_col: str, capacity: int) -> Pass:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The how-manieth piece of its length each row is in this task."""
         from pyspark import TaskContext
@@ -202,10 +210,51 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 2048) ->
             nth += seen[length]
             seen += counts
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(length), task, np.int32)), pa.array(nth)], names=schema.names
+                [*batch.columns, pa.array(np.full(len(length), task, np.int32)), pa.array(nth)], names=[*batch.schema.names, *(f.name for f in NUMBER)]
             )
 
-    numbered = stored(pieces.mapInArrow(number, schema), "pieces")
+    return number
+
+
+def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 2048) -> DataFrame:
+    """``pieces`` with the ``sequence_id`` each goes to and its ``offset`` there.
+
+    Offsets run from 0 without gaps.  Lengths must lie between 1 and
+    ``capacity``.  All columns stay; existing columns named like the two new
+    ones are replaced.  An empty table stays empty.
+    """
+    pieces = pieces.drop("sequence_id", "offset", *(f.name for f in NUMBER))
+    numbered = pieces.mapInArrow(_numbering(length_col, capacity), StructType([*pieces.schema.fields, *NUMBER]))
+    return _placed(numbered, length_col, capacity)
+
+
+def pack_texts(
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    capacity: int = 2048,
+    with_ids: bool = True,
+) -> DataFrame:
+    """What ``pack`` makes of the ``token_pieces`` of ``docs``, in one pass over the texts.
+
+    A single Python worker for each task tokenises and numbers the pieces.
+    Without ``with_ids``, ``ids_crc32`` (the checksum of the ids) replaces
+    ``token_ids``, which are then not stored.
+    """
+    tokenise, number = _tokenising(docs, tokenizer_file, capacity), _numbering("length", capacity)
+    numbered = _texts(docs, id_col, text_col).mapInArrow(
+        lambda batches: number(tokenise(batches)), StructType([*_piece_fields(docs, id_col), *NUMBER])
+    )
+    if not with_ids:
+        numbered = numbered.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return _placed(numbered, "length", capacity)
+
+
+def _placed(numbered: DataFrame, length_col: str, capacity: int) -> DataFrame:
+    """Plan the sequences from the number of pieces of each length, and look up the place of every piece."""
+    columns = [c for c in numbered.columns if c not in {f.name for f in NUMBER}]
+    numbered = stored(numbered, "pieces")
     by_task = stored(numbered.groupBy(F.col(length_col).alias("_length"), "_task").agg(F.count(F.lit(1)).alias("_n")), "piece-counts")
     histogram = {r[0]: r[1] for r in by_task.groupBy("_length").agg(F.sum("_n")).collect()}
 
@@ -228,7 +277,7 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 2048) ->
     return ranked.join(
         F.broadcast(plan), (F.col("_length") == F.col("_at")) & (rank >= F.col("_from")) & (rank < F.col("_until"))
     ).select(
-        *[F.col(f"`{c}`") for c in pieces.columns],
+        *[F.col(f"`{c}`") for c in columns],
         (F.col("_bin") + F.floor(within / F.col("_copies"))).cast("long").alias("sequence_id"),
         (F.col("_offset") + within % F.col("_copies") * F.col("_length")).cast("long").alias("offset"),
     )

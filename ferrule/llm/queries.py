@@ -74,9 +74,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every tokenised document goes in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.pack(digests).withColumnRenamed("id", "doc_id")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_texts(read_table(spark, sf_dir, "documents"), vocabulary, with_ids=False)
+    return packed.withColumnRenamed("id", "doc_id")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

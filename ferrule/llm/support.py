@@ -35,7 +35,9 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches where their texts exceed ``limit`` bytes (``SLICE_BYTES``), so that working memory stays bounded.
 
-    A longer text comes alone and whole.
+    A longer text comes alone and whole.  After each batch, memory that Arrow
+    holds but no longer uses goes back to the system, as Python workers live on
+    from task to task.
     """
     limit = limit or SLICE_BYTES
     for batch in batches:
@@ -48,6 +50,7 @@ def text_slices(
             held += size
         if first < batch.num_rows:
             yield batch.slice(first)
+        pa.default_memory_pool().release_unused()
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+import zlib
 from collections import defaultdict
 
 from tokenizers import Tokenizer
@@ -33,6 +34,9 @@ def test_packed_pieces_hold_every_token_without_gaps(spark):
             end += length
         assert end <= 2048
     assert packing.pack(packing.token_pieces(docs.limit(0), file)).count() == 0
+    assert sorted(map(str, packing.pack_texts(docs, file).collect())) == sorted(map(str, pieces))
+    sums = {(p.id, p.piece): p.ids_crc32 for p in packing.pack_texts(docs, file, with_ids=False).collect()}
+    assert sums == {(p.id, p.piece): zlib.crc32(p.token_ids) for p in pieces}
 
 
 def test_bins_are_filled_as_far_as_possible():
