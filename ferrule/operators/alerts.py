@@ -404,6 +404,7 @@ def apply_changes(queue: DataFrame, changes: DataFrame, now: Column) -> DataFram
     """Overlay status, escalation level and update time from ``changes`` onto the queue."""
     cols = [c for c in ("alert_status", "escalation_level") if c in changes.columns]
     ch = changes.select("alert_id", *[F.col(c).alias("_" + c) for c in cols], F.lit(True).alias("_hit"))
+    ch = ch.dropDuplicates(["alert_id"])
     q = queue.join(ch, "alert_id", "left")
     out = []
     for c in QUEUE_COLUMNS:

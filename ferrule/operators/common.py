@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrule.functions.numeric import ratio
+from ferrule.session import stored
+
+#: Distinct values that one task puts in order.
+VALUES_PER_TASK = 100_000
 
 
 def bands(value: Column, rules: Sequence[tuple[Column | float, str]], default: str) -> Column:
@@ -35,31 +39,38 @@ def dense_rank_within(partition: Sequence[str], order: Column) -> Column:
     return F.dense_rank().over(Window.partitionBy(*partition).orderBy(order)).cast("int")
 
 
-def global_dense_rank(df: DataFrame, value: str, name: str, descending: bool = True, buckets: int = 64) -> DataFrame:
-    """Dense rank of ``value`` over the whole frame without a single-task window.
+def global_dense_ranks(df: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+    """Add dense ranks over the whole frame, highest value first, without a single-task window.
+
+    ``ranks`` maps each new column to the column it ranks; nulls get no rank.
+    ``df`` is stored first, so it is computed once however often it is read.
+    """
+    rows = ranked = stored(df, "ranked")
+    for name, value in ranks.items():
+        places = _places(rows.select(F.col(value).alias("_v")), name)
+        ranked = ranked.join(places, F.col(value) == F.col("_v"), "left").drop("_v")
+    return ranked
+
+
+def _places(values: DataFrame, name: str) -> DataFrame:
+    """The dense rank of each distinct value of column ``_v``.
 
-    Distinct values are split into ordered buckets by approximate quantiles
-    (equal values always share a bucket), each bucket's number of distinct
-    values gives its rank offset, and ranks are taken within buckets in
-    parallel.  Only the bucket boundaries (``buckets`` values) and one row per
-    bucket travel by broadcast, whatever the size of ``df``.
+    Values are split into ordered ranges by approximate quantiles, so equal
+    values share a range; the sizes of the higher ranges give a range's first
+    rank.  The number of ranges grows with the number of values.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    vals = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    bounds = F.broadcast(vals.agg(F.percentile_approx(F.col("_v").cast("double"), probs, 10000).alias("_b")))
-    v = F.col("_v").cast("double")
-    bucket = F.size(F.filter(F.col("_b"), lambda b: b > v)) if descending else F.size(F.filter(F.col("_b"), lambda b: b < v))
-    keyed = vals.crossJoin(bounds).select("_v", bucket.alias("_bucket"))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, ["_off"])
-    order = F.col("_v").desc() if descending else F.col("_v").asc()
-    ranked = keyed.join(F.broadcast(offsets), "_bucket").select(
-        "_v", (F.col("_off") + F.dense_rank().over(Window.partitionBy("_bucket").orderBy(order))).cast("int").alias(name)
+    values = values.filter(F.col("_v").isNotNull()).distinct()
+    ranges = values.count() // VALUES_PER_TASK + 1
+    number = F.col("_v").cast("double")
+    bounds = values.agg(F.percentile_approx(number, [i / ranges for i in range(1, ranges + 1)], 10000).alias("_b"))
+    keyed = values.crossJoin(F.broadcast(bounds)).select(  # one row
+        "_v", F.size(F.filter("_b", lambda b: b > number)).alias("_range")
     )
-    return df.join(ranked, df[value].eqNullSafe(ranked["_v"]), "left").drop("_v")
+    sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select("_range", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_before"))
+    within = F.dense_rank().over(Window.partitionBy("_range").orderBy(F.desc("_v")))
+    return keyed.join(F.broadcast(firsts), "_range").select("_v", (F.col("_before") + within).cast("int").alias(name))
 
 
 def share(part: Column, partition: Sequence[str], scale: int = 4) -> Column:

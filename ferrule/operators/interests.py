@@ -28,14 +28,17 @@ def coverage_distribution(metrics: DataFrame) -> DataFrame:
 
 
 def with_stability(metrics: DataFrame, min_months: int = 6) -> DataFrame:
-    return metrics.join(coverage(metrics), "interest_id").withColumn("stable", F.col("coverage") >= min_months)
+    """Metrics with ``stable``; rows without an interest count together as one interest."""
+    months = coverage(metrics).withColumnRenamed("interest_id", "_interest")
+    both = metrics.join(months, F.col("interest_id").eqNullSafe(F.col("_interest"))).drop("_interest")
+    return both.withColumn("stable", F.col("coverage") >= min_months)
 
 
 def stable_interest_pruning(metrics: DataFrame, min_months: int = 6) -> DataFrame:
     m = with_stability(metrics, min_months)
     g = m.groupBy("month_start").agg(
         F.count_if("stable").alias("kept_rows"), F.count_if(~F.col("stable")).alias("removed_rows"),
-        F.countDistinct(F.when(F.col("stable"), F.col("interest_id"))).alias("stable_interests"),
+        F.countDistinct(F.when(F.col("stable"), F.struct("interest_id"))).alias("stable_interests"),
     )
     g = g.filter((F.col("kept_rows") > 0) & (F.col("removed_rows") > 0))
     return g.select("month_start", "kept_rows", "removed_rows",
@@ -58,9 +61,8 @@ def monthly_top_interests(metrics: DataFrame, k: int = 10) -> DataFrame:
 def interest_volatility(metrics: DataFrame, k: int = 5, min_months: int = 6) -> DataFrame:
     m = with_stability(metrics, min_months).filter("stable")
     sd = m.groupBy("interest_id").agg(half_up(F.stddev_samp("percentile_ranking"), 2, 10).alias("sd"))
-    pick = F.row_number().over(Window.orderBy(F.col("sd").desc_nulls_last(), "interest_id"))
-    top = sd.withColumn("_r", pick).filter(F.col("_r") <= k).drop("_r")
-    x = m.join(F.broadcast(top), "interest_id")
+    top = sd.orderBy(F.col("sd").desc_nulls_last(), "interest_id").limit(k).withColumnRenamed("interest_id", "_interest")
+    x = m.join(F.broadcast(top), F.col("interest_id").eqNullSafe(F.col("_interest")))
     w = Window.partitionBy("interest_id")
     x = x.withColumn("_min", F.min("percentile_ranking").over(w)).withColumn("_max", F.max("percentile_ranking").over(w))
     ext = F.array(

@@ -258,7 +258,9 @@ def cost_thresholds(enc: DataFrame, lookback: int = 30, min_rows: int = 10, k: i
 def cost_outlier_rows(enc: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Encounter rows costing more than their date's threshold."""
     th = thresholds.filter(F.col("threshold").isNotNull()).select("encounter_date", "threshold", "history_mean")
-    return enc.join(th, "encounter_date").filter(F.col("cost") > F.col("threshold"))
+    return enc.join(F.broadcast(th), "encounter_date").filter(  # one row per calendar day
+        F.col("cost") > F.col("threshold")
+    )
 
 
 def cost_outliers(enc: DataFrame, lookback: int = 30, min_rows: int = 10, k: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrule.functions.numeric import int_div, pct
-from ferrule.operators.common import exact_percentiles, global_dense_rank
+from ferrule.operators.common import exact_percentiles, global_dense_ranks
 
 def _revenue():
     """Line revenue: quantity times unit price, before discount."""
@@ -24,7 +24,7 @@ def product_sales_totals(lines: DataFrame) -> DataFrame:
         F.sum(_revenue()).cast("bigint").alias("total_revenue"),
         F.sum(F.col("qty") * F.col("discount")).cast("bigint").alias("total_discount"),
     )
-    return global_dense_rank(g, "total_revenue", "revenue_rank")
+    return global_dense_ranks(g, {"revenue_rank": "total_revenue"})
 
 
 def basket_stats(lines: DataFrame) -> DataFrame:

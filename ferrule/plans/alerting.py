@@ -34,21 +34,23 @@ def file_dates(spark: SparkSession, root: str) -> DataFrame:
     return names.select(ingest.file_date_of(F.col("source_file_name")).alias("file_date"))
 
 
-def candidates(spark: SparkSession, root: str) -> DataFrame:
+def candidates_from(attempts: DataFrame, results: DataFrame, dates: DataFrame, kpis: DataFrame) -> DataFrame:
     """Every alert candidate: failed loads, quality results, missing runs and stale snapshots."""
-    attempts = read_table(spark, root, "load_attempts")
-    fd = file_dates(spark, root)
-    kpis = reporting.daily_kpis(encounters.curated(spark, root))
-    parts = [
-        alerts.load_failure_alerts(attempts),
-        alerts.quality_alerts(quality_plan.results(spark, root)),
-        alerts.missing_run_alerts(fd, attempts),
-        alerts.stale_snapshot_alerts(fd, kpis),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (
+        alerts.load_failure_alerts(attempts)
+        .unionByName(alerts.quality_alerts(results))
+        .unionByName(alerts.missing_run_alerts(dates, attempts))
+        .unionByName(alerts.stale_snapshot_alerts(dates, kpis))
+    )
+
+
+def candidates(spark: SparkSession, root: str) -> DataFrame:
+    """The alert candidates of a folder of tables; its curated table is built once and stored."""
+    valid, enc, types = quality_plan.stored_inputs(spark, root)
+    results = quality_plan.results_from(spark, valid, enc, types, encounters.practices(spark, root))
+    return candidates_from(
+        read_table(spark, root, "load_attempts"), results, file_dates(spark, root), reporting.daily_kpis(enc)
+    )
 
 
 def load_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +73,7 @@ def stale_snapshot_alerts(spark: SparkSession, root: str) -> DataFrame:
 def _seed_queue(spark: SparkSession, store: str, initial: DataFrame) -> DataFrame:
     q = storage.read(spark, store, "alert_queue")
     if q is None:
-        storage.overwrite(initial.select(*alerts.QUEUE_COLUMNS), store, "alert_queue")
+        storage.replace(initial.select(*alerts.QUEUE_COLUMNS), store, "alert_queue")
         q = storage.read(spark, store, "alert_queue")
     return q
 
@@ -97,32 +99,40 @@ def alert_enqueue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _kept(df: DataFrame, store: str, name: str) -> DataFrame:
+    storage.overwrite(df, store, name)
+    return storage.read(df.sparkSession, store, name)
+
+
+def run_retry(spark: SparkSession, store: str, initial_queue: DataFrame, pol: DataFrame, now) -> DataFrame:
+    """Return failed alerts to NEW in the stored queue and log a RETRIED event for each; returns the changes."""
+    q = _seed_queue(spark, store, initial_queue)
+    retried = _kept(alerts.retries(q, pol), store, "_retried")
+    storage.append(alerts.status_events(retried, "RETRIED", now), store, "alert_history")
+    storage.replace(alerts.apply_changes(q, retried, now), store, "alert_queue")
+    return retried
+
+
+def run_escalation(spark: SparkSession, store: str, initial_queue: DataFrame, pol: DataFrame, now) -> DataFrame:
+    """Escalate overdue alerts in the stored queue, log them and raise one ageing alert; returns the changes."""
+    q = _seed_queue(spark, store, initial_queue)
+    escalated = _kept(alerts.escalations(q, pol, now), store, "_escalated")
+    q = alerts.apply_changes(q, escalated, now)
+    ageing = _kept(alerts.enqueue(q, alerts.ageing_candidate(escalated, now), pol, now), store, "_ageing")
+    events = alerts.status_events(escalated, "ESCALATED", now, with_old=False).unionByName(alerts.created_events(ageing))
+    storage.append(events, store, "alert_history")
+    storage.replace(q.unionByName(ageing.select(*alerts.QUEUE_COLUMNS)), store, "alert_queue")
+    return escalated
+
+
 def run_monitoring(spark: SparkSession, store: str, initial_queue: DataFrame, cands: DataFrame, pol: DataFrame,
                    now) -> DataFrame:
     """Enqueue, retry, escalate and summarise, storing queue, history and summary; returns the stored queue."""
-    q0 = _seed_queue(spark, store, initial_queue)
-    admitted = alerts.enqueue(q0, cands, pol, now)
-    storage.overwrite(admitted, store, "_admitted_batch")
-    admitted = storage.read(spark, store, "_admitted_batch")
-    q1 = q0.unionByName(admitted.select(*alerts.QUEUE_COLUMNS))
-    ret = alerts.retries(q1, pol)
-    q2 = alerts.apply_changes(q1, ret, now)
-    esc = alerts.escalations(q2, pol, now)
-    q3 = alerts.apply_changes(q2, esc, now)
-    ageing = alerts.enqueue(q3, alerts.ageing_candidate(esc, now), pol, now)
-    q4 = q3.unionByName(ageing.select(*alerts.QUEUE_COLUMNS))
-    history = (
-        alerts.created_events(admitted)
-        .unionByName(alerts.status_events(ret, "RETRIED", now))
-        .unionByName(alerts.status_events(esc, "ESCALATED", now, with_old=False))
-        .unionByName(alerts.created_events(ageing))
-    )
-    storage.overwrite(q4, store, "_queue_next")
-    storage.append(history, store, "alert_history")
-    nxt = storage.read(spark, store, "_queue_next")
-    storage.overwrite(nxt, store, "alert_queue")
+    run_enqueue(spark, store, initial_queue, cands, pol, now)
+    run_retry(spark, store, initial_queue, pol, now)
+    run_escalation(spark, store, initial_queue, pol, now)
     final = storage.read(spark, store, "alert_queue")
-    storage.overwrite(alerts.operational_summary(final, now), store, "alert_operational_summary")
+    storage.replace(alerts.operational_summary(final, now), store, "alert_operational_summary")
     return final
 
 
@@ -175,11 +185,9 @@ def replay_queue(cands: DataFrame, pol: DataFrame, first_day, last_day, run_hour
     ageing_days = admitted.filter(
         (F.col("alert_code") != alerts.AGEING_CODE) & (F.col("esc_day") <= last_day)
     ).select(F.col("esc_day").alias("offer_day")).distinct()
-    ageing_ok = active.filter(F.col("alert_code") == alerts.AGEING_CODE).select("alert_code", "dedupe_window_minutes")
+    # An ageing alert is keyed by the minute of its run, so no earlier one suppresses it.
+    ageing_ok = active.filter((F.col("alert_code") == alerts.AGEING_CODE) & (F.col("alert_source") == "PLATFORM"))
     ageing = ageing_days.withColumn("alert_code", F.lit(alerts.AGEING_CODE)).join(ageing_ok, "alert_code")
-    ageing = ageing.withColumn(
-        "_gap", F.datediff("offer_day", F.lag("offer_day").over(Window.partitionBy("alert_code").orderBy("offer_day")))
-    ).filter(F.col("_gap").isNull() | (F.col("_gap") * day_minutes > F.col("dedupe_window_minutes")))
     ageing = ageing.select("alert_code", "offer_day").join(esc_pol, "alert_code", "left").withColumn(
         "esc_day",
         F.date_add("offer_day", F.greatest(F.lit(1), F.ceil(F.col("escalation_minutes") / day_minutes)).cast("int")),
@@ -210,11 +218,13 @@ def alert_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_escalation(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.escalations(queue(spark, root), policies(spark, root), _now())
+    """The alerts that an escalation run changes in a stored copy of the queue."""
+    return run_escalation(spark, run_folder(spark, "alert-escalation"), queue(spark, root), policies(spark, root), _now())
 
 
 def alert_retry(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.retries(queue(spark, root), policies(spark, root))
+    """The alerts that a retry run changes in a stored copy of the queue."""
+    return run_retry(spark, run_folder(spark, "alert-retry"), queue(spark, root), policies(spark, root), _now())
 
 
 def alert_operational_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -47,7 +47,7 @@ def refresh_marts(spark: SparkSession, enc: DataFrame, store: str, parallel_jobs
     snap = storage.read(spark, store, "curated_snapshot")
 
     def write(name: str) -> None:
-        storage.overwrite(MARTS[name](snap), f"{store}/marts", name)
+        storage.replace(MARTS[name](snap), f"{store}/marts", name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         for done in [pool.submit(write, name) for name in MARTS]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ferrule.operators import ingest, quality, reporting
 from ferrule.plans import encounters, storage
-from ferrule.session import run_folder
+from ferrule.session import run_folder, stored
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -45,43 +45,53 @@ def _catalogue(spark: SparkSession, include_minimum_volume: bool) -> DataFrame:
     return cat.withColumn("is_active", F.lit(True)) if include_minimum_volume else cat
 
 
-def rule_checks(spark: SparkSession, root: str, include_minimum_volume: bool = False) -> list[DataFrame]:
-    valid, enc, types = _inputs(spark, root)
-    return checks_from(valid, enc, types, encounters.practices(spark, root), include_minimum_volume)
+def store_inputs(raw: DataFrame, types: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
+    """Store the valid lines and the curated table, which every rule reads."""
+    spark = raw.sparkSession
+    storage.overwrite(ingest.conform(raw, types), store, "_valid_lines")
+    valid = storage.read(spark, store, "_valid_lines")
+    storage.overwrite(ingest.fold_files(valid), store, "_curated")
+    return valid, storage.read(spark, store, "_curated")
 
 
-def results(spark: SparkSession, root: str, include_minimum_volume: bool = False) -> DataFrame:
-    return quality.rule_results(rule_checks(spark, root, include_minimum_volume), _catalogue(spark, include_minimum_volume))
+def stored_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Valid lines, curated table (both stored) and encounter types of a folder of tables."""
+    types = encounters.encounter_types(spark, root)
+    return *store_inputs(encounters.feed(spark, root), types, run_folder(spark, "quality-inputs")), types
 
 
-def run_quality_job(spark: SparkSession, root: str, store: str, include_minimum_volume: bool = False) -> dict:
+def results_from(spark: SparkSession, valid: DataFrame, enc: DataFrame, types: DataFrame, prac: DataFrame,
+                 include_minimum_volume: bool = False) -> DataFrame:
+    checks = checks_from(valid, enc, types, prac, include_minimum_volume)
+    return quality.rule_results(checks, _catalogue(spark, include_minimum_volume))
+
+
+def results(spark: SparkSession, root: str) -> DataFrame:
+    return results_from(spark, *stored_inputs(spark, root), encounters.practices(spark, root))
+
+
+def run_checks(raw: DataFrame, types: DataFrame, prac: DataFrame, store: str,
+               include_minimum_volume: bool = False) -> dict[str, DataFrame]:
     """Run all active rules for every date and store metrics, results, issues and runs.
 
-    The valid lines and the curated table are stored first, so the four
-    outputs read them instead of each rebuilding them.  Metric history is
-    keyed by date: fresh dates replace their partitions and other dates stay.
-    Results, issues and runs are appended.  Returns the stored tables.
+    Metric history is keyed by date: fresh dates replace their partitions and
+    other dates stay.  Results, issues and runs are appended.  Returns the
+    stored tables.
     """
-    raw = encounters.feed(spark, root)
-    types = encounters.encounter_types(spark, root)
-    prac = encounters.practices(spark, root)
-    storage.overwrite(ingest.conform(raw, types), store, "_valid_lines")
-    valid = storage.read(spark, store, "_valid_lines")
-    storage.overwrite(ingest.fold_files(valid), store, "_curated")
-    enc = storage.read(spark, store, "_curated")
-    storage.overwrite_partitions(quality.daily_metrics(enc), store, "daily_metric_history", ["metric_date"], spread=1)
-    res = quality.rule_results(checks_from(valid, enc, types, prac, include_minimum_volume),
-                               _catalogue(spark, include_minimum_volume))
-    storage.append(res, store, "dq_result")
-    stored = storage.read(spark, store, "dq_result")
+    spark = raw.sparkSession
+    valid, enc = store_inputs(raw, types, store)
+    storage.overwrite_partitions(quality.daily_metrics(enc), store, "daily_metric_history", ["metric_date"])
+    storage.append(results_from(spark, valid, enc, types, prac, include_minimum_volume), store, "dq_result")
+    found = storage.read(spark, store, "dq_result")
     storage.append(quality.issue_details(valid, enc, prac, types), store, "dq_issue_detail")
-    storage.append(quality.run_summary(stored, enc), store, "dq_run")
-    return {
-        "daily_metric_history": storage.read(spark, store, "daily_metric_history"),
-        "dq_result": stored,
-        "dq_issue_detail": storage.read(spark, store, "dq_issue_detail"),
-        "dq_run": storage.read(spark, store, "dq_run"),
-    }
+    storage.append(quality.run_summary(found, enc), store, "dq_run")
+    return {n: storage.read(spark, store, n) for n in ("daily_metric_history", "dq_result", "dq_issue_detail", "dq_run")}
+
+
+def run_quality_job(spark: SparkSession, root: str, store: str, include_minimum_volume: bool = False) -> dict:
+    """``run_checks`` over a folder of tables."""
+    return run_checks(encounters.feed(spark, root), encounters.encounter_types(spark, root),
+                      encounters.practices(spark, root), store, include_minimum_volume)
 
 
 def _ordered_metrics(df: DataFrame) -> DataFrame:
@@ -95,7 +105,7 @@ def daily_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Profile each encounter date, upserted into a metric history stored under the shared folder."""
     _, enc, _ = _inputs(spark, root)
     store = run_folder(spark, "quality-metrics")
-    storage.overwrite_partitions(quality.daily_metrics(enc), store, "daily_metric_history", ["metric_date"], spread=1)
+    storage.overwrite_partitions(quality.daily_metrics(enc), store, "daily_metric_history", ["metric_date"])
     return _ordered_metrics(storage.read(spark, store, "daily_metric_history"))
 
 
@@ -145,21 +155,25 @@ def quality_rule_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_issue_details(spark: SparkSession, root: str) -> DataFrame:
-    valid, enc, types = _inputs(spark, root)
+    valid, enc, types = stored_inputs(spark, root)
     return quality.issue_details(valid, enc, encounters.practices(spark, root), types)
 
 
+def _summary_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Rule results, stored, and the curated table they judge."""
+    valid, enc, types = stored_inputs(spark, root)
+    return stored(results_from(spark, valid, enc, types, encounters.practices(spark, root)), "quality-results"), enc
+
+
 def quality_run_summary(spark: SparkSession, root: str) -> DataFrame:
-    _, enc, _ = _inputs(spark, root)
-    return quality.run_summary(results(spark, root), enc)
+    return quality.run_summary(*_summary_inputs(spark, root))
 
 
 def reporting_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    _, enc, _ = _inputs(spark, root)
-    return reporting.reporting_scorecard(reporting.daily_kpis(enc), quality_run_summary(spark, root))
+    found, enc = _summary_inputs(spark, root)
+    return reporting.reporting_scorecard(reporting.daily_kpis(enc), quality.run_summary(found, enc))
 
 
 def quality_run_report(spark: SparkSession, root: str) -> DataFrame:
-    return reporting.quality_run_report(quality_run_summary(spark, root), results(spark, root))
-
-
+    found, enc = _summary_inputs(spark, root)
+    return reporting.quality_run_report(quality.run_summary(found, enc), found)

@@ -3,30 +3,50 @@
 Tables live under a store folder given by the caller (on a cluster, a folder
 under the shared ``spark.checkpoint.dir``).  Writes go through Spark's file
 committers, so a lost executor retries its tasks without leaving partial
-files, and a stage that fails leaves the previous table in place.
+files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+VERSION = "version-"
 
 
 def table_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _hadoop_path(spark, path)
     return fs.exists(p)
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Folder names of the versions that ``replace`` began to write, oldest first."""
+    fs, p = _hadoop_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(n for n in names if n.startswith(VERSION))
+
+
+def current(spark: SparkSession, path: str) -> str | None:
+    """The folder with a table's rows: its latest complete version, or ``path`` if it has no versions."""
+    versions = _versions(spark, path)
+    for name in reversed(versions):
+        if exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return path if not versions and exists(spark, path) else None
+
+
 def read(spark: SparkSession, store: str, name: str, schema: str | None = None) -> DataFrame | None:
     """The stored table, or an empty frame of ``schema`` (None without a schema) if absent."""
-    path = table_path(store, name)
-    if exists(spark, path):
+    path = current(spark, table_path(store, name))
+    if path is not None:
         return spark.read.parquet(path)
     if schema is None:
         return None
@@ -37,32 +57,36 @@ def append(df: DataFrame, store: str, name: str, partition_by: list[str] | None
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(table_path(store, name))
+    path = table_path(store, name)
+    w.parquet(current(df.sparkSession, path) or path)
 
 
-def overwrite(df: DataFrame, store: str, name: str, partition_by: list[str] | None = None) -> None:
-    """Replace the whole table."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(table_path(store, name))
+def replace(df: DataFrame, store: str, name: str) -> None:
+    """Replace the whole table by a new version, which may be computed from the one before.
+
+    Readers get the new version once it is complete, so a failed write leaves
+    the table as it was.  Versions before it stay in the store.
+    """
+    path = table_path(store, name)
+    last = _versions(df.sparkSession, path)[-1:]
+    number = int(last[0].removeprefix(VERSION)) + 1 if last else 1
+    df.write.parquet(f"{path}/{VERSION}{number:08d}")
 
 
-def clustered(df: DataFrame, partition_by: list[str], spread: int = 4) -> DataFrame:
-    """Shuffle rows so each output partition is written by at most ``spread`` tasks.
+def overwrite(df: DataFrame, store: str, name: str) -> None:
+    """Store a job's intermediate table; nothing is left of an earlier one, even if the write fails."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table_path(store, name))
 
-    The spread is a hash of the whole row, so a large partition value still
-    splits over several tasks and a retried task sends every row to the same
-    place.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
+
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring the rows of each output partition together, in as many tasks as their volume needs."""
+    return df.hint("rebalance", *partition_by)
 
 
-def overwrite_partitions(df: DataFrame, store: str, name: str, partition_by: list[str], spread: int = 4) -> None:
+def overwrite_partitions(df: DataFrame, store: str, name: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (an upsert keyed by the partition columns)."""
     (
-        clustered(df, partition_by, spread).write.mode("overwrite")
+        clustered(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(table_path(store, name))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -33,10 +34,14 @@ def local_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Every executor must reach it, so no machine-local folder stands in when the
-    setting is missing: that raises an error.
+    Every executor must reach it.  If the setting is missing, a local session
+    gets a temporary folder, as all its tasks run on one machine; on a cluster
+    that raises an error.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
+    if not value and spark.sparkContext.master.split("[")[0] == "local":
+        value = tempfile.mkdtemp(prefix="ferrule-")
+        spark.conf.set(CHECKPOINT_KEY, value)
     if not value:
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
     spark.sparkContext.setCheckpointDir(value)
@@ -46,3 +51,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unique folder under the shared folder for one job run; writing creates it."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back, so that later steps do not compute it again."""
+    path = f"{run_folder(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

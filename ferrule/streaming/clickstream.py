@@ -45,11 +45,11 @@ def apply_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
         new = fresh.join(known, ["visit_id", "sequence_number"], "left_anti")
     else:
         new = fresh
-    storage.append(storage.clustered(new, ["event_date"], 1), store, "events", ["event_date"])
+    storage.append(storage.clustered(new, ["event_date"]), store, "events", ["event_date"])
     seen = storage.read(spark, store, "events")
     touched = seen.join(F.broadcast(days), "event_date", "left_semi")
     counts = hourly_counts(touched).withColumn("event_date", F.to_date("event_hour"))
-    storage.overwrite_partitions(counts, store, "hourly_counts", ["event_date"], spread=1)
+    storage.overwrite_partitions(counts, store, "hourly_counts", ["event_date"])
 
 
 def start_hourly_counts(spark: SparkSession, inbound: str, store: str, checkpoint: str,

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ferrule.operators import alerts
+from ferrule.plans import alerting, storage
+from ferrule.session import run_folder
 
 OPEN = {"NEW", "ACKNOWLEDGED", "SENT", "FAILED", "ESCALATED"}
 QUEUE_SCHEMA = ("alert_id long, alert_code string, alert_source string, alert_category string, "
@@ -158,3 +162,50 @@ def test_escalation_retry_and_ages(spark):
     assert alerts.ageing_candidate(alerts.escalations(only_ageing, pol, alerts.ts(now)), alerts.ts(now)).count() == 0
     late = spark.createDataFrame([queue_row(8, "NEW", created=dt.datetime(2026, 1, 3, 23, 59, 59))], QUEUE_SCHEMA)
     assert float(alerts.open_alerts(late, pol, alerts.ts(now)).first().age_hours) == 0.02
+
+
+def test_retry_and_escalation_runs_change_the_stored_queue(spark):
+    now = alerts.ts("2026-01-04 00:00:00")
+    old = dt.datetime(2026, 1, 1)
+    q = spark.createDataFrame([
+        queue_row(1, "NEW", created=old), queue_row(2, "FAILED", created=old, retries=1),
+        queue_row(3, "FAILED", created=old, retries=9), queue_row(4, "CLOSED", created=old),
+    ], QUEUE_SCHEMA)
+    store = run_folder(spark, "test")
+    assert [r.alert_id for r in alerting.run_retry(spark, store, q, policies(spark), now).collect()] == [2]
+    escalated = alerting.run_escalation(spark, store, q, policies(spark), now).collect()
+    assert {r.alert_id: r.old_status for r in escalated} == {1: "NEW", 2: "NEW", 3: "FAILED"}
+    state = Counter((r.alert_code, r.alert_status) for r in storage.read(spark, store, "alert_queue").collect())
+    assert state == {("DQ_FAILURE", "ESCALATED"): 3, ("DQ_FAILURE", "CLOSED"): 1, ("OPEN_CRITICAL_AGEING", "NEW"): 1}
+    events = Counter((r.event_type, r.old_status) for r in storage.read(spark, store, "alert_history").collect())
+    assert events == {("RETRIED", "FAILED"): 1, ("ESCALATED", None): 3, ("CREATED", None): 1}
+
+
+def test_replay_equals_one_run_a_day(spark):
+    """An ageing window of days must not suppress the ageing alerts of later runs."""
+    pol = policies(spark).withColumn("dedupe_window_minutes", F.lit(4000))
+    schema = ", ".join(f"{c} {t}" for c, t in zip(alerts.CANDIDATE_COLUMNS, ["string"] * 6 + ["date"] + ["string"] * 3 + ["int"]))
+    days = [dt.date(2025, 6, d) for d in (1, 2, 2, 4)]
+    cands = spark.createDataFrame(
+        [candidate("DQ_FAILURE", key, f"s{i}", day) for i, (key, day) in enumerate(zip("abac", days))], schema)
+    first, last = dt.date(2025, 6, 2), dt.date(2025, 6, 6)
+    store, empty = run_folder(spark, "test"), spark.createDataFrame([], QUEUE_SCHEMA)
+    for day in range(first.day, last.day + 1):
+        offered = cands.filter(F.col("run_date") == dt.date(2025, 6, day - 1))
+        now = alerts.ts(dt.datetime(2025, 6, day, 2))
+        final = alerting.run_monitoring(spark, store, empty, offered, pol, now)
+    by_day = Counter((r.alert_code, r.alert_status) for r in final.collect())
+    replayed = alerting.replay_queue(cands, pol, F.lit(first), F.lit(last))
+    assert Counter((r.alert_code, r.alert_status) for r in replayed.collect()) == by_day
+    assert by_day["OPEN_CRITICAL_AGEING", "ESCALATED"] > 1
+
+
+def test_failed_replacement_leaves_the_queue(spark):
+    store = run_folder(spark, "test")
+    storage.replace(spark.range(3), store, "alert_queue")
+    with pytest.raises(Exception, match="stopped by the test"):
+        storage.replace(spark.range(5).select(F.raise_error(F.lit("stopped by the test")).alias("id")), store, "alert_queue")
+    assert storage.read(spark, store, "alert_queue").count() == 3
+    storage.replace(storage.read(spark, store, "alert_queue").filter("id > 0"), store, "alert_queue")
+    storage.append(spark.range(1), store, "alert_queue")
+    assert storage.read(spark, store, "alert_queue").count() == 3
