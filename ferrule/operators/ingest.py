@@ -226,6 +226,45 @@ def merge_into(existing: DataFrame, batch: DataFrame, load_time=scheduled_load_t
     )
 
 
+def apply_corrections(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert the folded lines of files sent again, corrected, under their first names.
+
+    A corrected line replaces the values of its key whichever file wrote them
+    before, and keeps the key's creation time.  Keys missing from a corrected
+    file stay.
+    """
+    values = [c for c in CURATED_COLUMNS if c not in (*BUSINESS_KEY, "created_datetime")]
+    both = existing.withColumn("_corrected", F.lit(False)).unionByName(batch.withColumn("_corrected", F.lit(True)))
+    merged = both.groupBy(*BUSINESS_KEY).agg(
+        F.max_by(F.struct(*values), "_corrected").alias("_v"),
+        F.min_by("created_datetime", "_corrected").alias("created_datetime"),
+    )
+    return merged.select(*BUSINESS_KEY, "_v.*", "created_datetime").select(*CURATED_COLUMNS)
+
+
+def correction_impact(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per encounter date that corrections touched: encounters added and changed, and cost before and after.
+
+    An encounter has changed if its diagnosis or cost differs; another source
+    file alone is no change.
+    """
+    old = before.select(*BUSINESS_KEY, F.struct("diagnosis_code", "cost").alias("_old"))
+    both = after.join(old, BUSINESS_KEY, "left")
+    same = F.col("diagnosis_code").eqNullSafe(F.col("_old.diagnosis_code")) & F.col("cost").eqNullSafe(F.col("_old.cost"))
+
+    def total(cost: str) -> Column:
+        return F.coalesce(F.sum(cost), F.lit(0)).cast("decimal(18,2)")
+
+    days = both.groupBy("encounter_date").agg(
+        F.count_if(F.col("_old").isNull()).alias("added_encounters"),
+        F.count_if(F.col("_old").isNotNull() & ~same).alias("changed_encounters"),
+        F.count(F.lit(1)).alias("encounters_after"),
+        total("_old.cost").alias("cost_before"),
+        total("cost").alias("cost_after"),
+    )
+    return days.filter((F.col("added_encounters") > 0) | (F.col("changed_encounters") > 0))
+
+
 def curate(raw: DataFrame, encounter_types: DataFrame) -> DataFrame:
     """The curated encounter table built from every feed file into an empty table."""
     return fold_files(conform(raw, encounter_types))
