@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -31,6 +32,11 @@ def local_session(
     return builder.getOrCreate()
 
 
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="ferrule-")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -40,8 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value and spark.sparkContext.master.split("[")[0] == "local":
-        value = tempfile.mkdtemp(prefix="ferrule-")
-        spark.conf.set(CHECKPOINT_KEY, value)
+        value = _local_folder()
     if not value:
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
     spark.sparkContext.setCheckpointDir(value)
