@@ -49,6 +49,17 @@ def test_stop_before_the_end_then_corrected_file(spark, monkeypatch, broken):
     assert counts(spark, store) == [(3, 0)]
 
 
+def test_log_has_ids_and_ordered_times(spark):
+    store = run_folder(spark, "test")
+    load_job.run_load(spark, feed(spark, SIX), types(spark), store)
+    log = {r.step_name: r for r in storage.read(spark, store, "etl_run_log").collect()}
+    assert len({r.etl_run_id for r in log.values()}) == 4
+    steps = [log[n] for n in ("Load raw CSV", "Validate and deduplicate", "Upsert curated table")]
+    whole = log["ETL complete"]
+    times = [t for r in steps for t in (r.start_datetime, r.end_datetime)]
+    assert times == sorted(times) and (whole.start_datetime, whole.end_datetime) == (times[0], times[-1])
+
+
 def test_cost_limits(spark):
     costs = ["-0.001", "12345678901", "9999999999.99", "0"]
     rows = [(F1, i, str(i), *SIX[0][3:9], cost, SIX[0][10]) for i, cost in enumerate(costs)]
