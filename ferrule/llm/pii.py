@@ -2,15 +2,17 @@
 
 Patterns with checks find most e-mail addresses, IP addresses, card and phone
 numbers.  The random field labels everything in a text that looks like one.  Each
-such mention has a potential for its form and context; neighbours share one, and
-so do distant mentions that repeat each other or end in the same digits.  Messages
-passed along all of these edges make labels consistent within the text, so that a
-phone number found once with its country code is also found without it.  The
-field is trained on what the patterns find, but does not see a leading plus sign.
+such mention has a potential for its form and context, and neighbours share one.
+Mentions that repeat each other or end in the same digits, however far apart, are
+all tied to one hub.  Messages passed along these edges make labels consistent
+within the text, so that a phone number found once with its country code is also
+found without it, however often it is repeated.  The field is trained on what the
+patterns find, but does not see a leading plus sign.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
@@ -31,8 +33,10 @@ LABELS = len(KINDS) + 1
 SLOTS, FEATURES = 5, 1024
 #: Characters between mentions that still count as neighbours.
 NEAR = 80
-#: Log-odds of no personal data for a form never seen, and for repeats to have the same label, before training.
+#: Log-odds of no personal data for a form never seen, and for a repeat to have the label of its hub, before training.
 NONE_FIRST, REPEATS_AGREE = 5.0, 8.0
+#: Messages have settled when none changes by more than this; from this round on, steps shrink so that they do settle.
+SETTLED, CALM_FROM = 1e-3, 200
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -125,14 +129,15 @@ class Graph:
     end: np.ndarray
     features: np.ndarray
     known: np.ndarray  # label that a pattern gives, 0 for none
-    edges: np.ndarray  # rows: mention, mention, 0 for neighbours or 1 for a skip edge
+    edges: np.ndarray  # rows: two neighbours
+    first: np.ndarray  # the first mention in the text with the same key; those with the same first one share a hub
 
 
 def mention_graph(texts: list[str], spans: list[list[Span]]) -> Graph:
-    """Neighbours and skip edges; a mention is tied to the next one with its key, however far away."""
+    """The mentions of each text, which of them are neighbours, and which share a key."""
     rows, features, edges = [], [], []
     for number, (text, found) in enumerate(zip(texts, spans)):
-        latest: dict[str, int] = {}
+        first: dict[str, int] = {}
         by_start = sorted((s, e, kind) for kind, s, e in found)
         nearest, reach = 0, []
         for start, end, key in _mentions(text):
@@ -142,21 +147,19 @@ def mention_graph(texts: list[str], spans: list[list[Span]]) -> Graph:
             reach = [x for x in reach if x[1] > start]
             this = len(rows)
             if this and rows[-1][0] == number and start - rows[-1][2] <= NEAR:
-                edges.append((this - 1, this, 0))
-            if key in latest:
-                edges.append((latest[key], this, 1))
-            latest[key] = this
-            rows.append((number, start, end, reach[0][2] + 1 if reach else 0))
+                edges.append((this - 1, this))
+            rows.append((number, start, end, reach[0][2] + 1 if reach else 0, first.setdefault(key, this)))
             features.append(_features(text, start, end))
-    table = np.array(rows, np.int64).reshape(-1, 4)
+    table = np.array(rows, np.int64).reshape(-1, 5)
     return Graph(
-        *table[:, :3].T, np.array(features, np.int64).reshape(-1, SLOTS), table[:, 3], np.array(edges, np.int64).reshape(-1, 3)
+        *table[:, :3].T, np.array(features, np.int64).reshape(-1, SLOTS), table[:, 3],
+        np.array(edges, np.int64).reshape(-1, 2), table[:, 4],
     )
 
 
 @dataclass
 class RandomField:
-    """Log-potentials: of features by label, and of two labels for neighbours and for skip edges."""
+    """Log-potentials: of features by label, and of two labels for neighbours and for a mention and its hub."""
 
     forms: np.ndarray
     pairs: np.ndarray
@@ -174,46 +177,85 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit(graph: Graph, rounds: int = 300) -> RandomField:
-    """Maximise the pseudo-likelihood: each label given those of the mentions it is tied to."""
+    """Maximise the pseudo-likelihood: each label given those of the mentions it is tied to.
+
+    Where a pattern finds some mentions of a key and not others, the others'
+    labels are what the field is to find out, so they teach nothing.
+    """
     prior = np.stack([np.zeros((LABELS, LABELS)), REPEATS_AGREE * np.eye(LABELS)])
     field = RandomField(np.zeros((FEATURES, LABELS)), prior.copy())
     n = len(graph.known)
     if not n:
         return field
-    a, b, kind = graph.edges.T
-    one, other, kind = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([kind, kind])
     truth = np.eye(LABELS)[graph.known]
+    sure = (graph.known > 0) | (_given(graph)[graph.first].sum(axis=1) == 0)
+    near = graph.edges[sure[graph.edges].all(axis=1)]
+    one, other = np.concatenate([near, near[:, ::-1]]).T
+    labels = np.zeros((n, LABELS))
+    np.add.at(labels, graph.first[sure], truth[sure])
+    labels = labels[graph.first] - truth * sure[:, None]  # of the other mentions with the key
+    tied = np.flatnonzero(labels.sum(axis=1))
+    hub = labels[tied].argmax(axis=1)
     for _ in range(rounds):
         scores = _form_scores(graph, field)
-        np.add.at(scores, one, field.pairs[kind, graph.known[other]])
-        error = (truth - _softmax(scores)) / n
+        np.add.at(scores, one, field.pairs[0, graph.known[other]])
+        scores[tied] += field.pairs[1, hub]
+        error = (truth - _softmax(scores)) * sure[:, None] / n
         slope = np.zeros_like(field.forms)
         np.add.at(slope, graph.features.ravel(), np.repeat(error, SLOTS, axis=0))
         pair_slope = np.zeros_like(field.pairs)
-        np.add.at(pair_slope, (kind, graph.known[other]), error[one])
+        np.add.at(pair_slope[0], graph.known[other], error[one])
+        np.add.at(pair_slope[1], hub, error[tied])
         pair_slope = (pair_slope + pair_slope.transpose(0, 2, 1)) / 2
         field.forms += 2.0 * (slope - 1e-5 * field.forms)
         field.pairs += 0.5 * (pair_slope - 1e-3 * (field.pairs - prior))
     return field
 
 
-def beliefs(graph: Graph, field: RandomField, rounds: int = 10) -> np.ndarray:
-    """Probability of each label of each mention by loopy message passing; pattern labels are given."""
+def _given(graph: Graph) -> np.ndarray:
+    """How many mentions of a key have each label by a pattern, in the row of the first mention."""
+    given = np.zeros((len(graph.known), LABELS))
+    found = graph.known > 0
+    np.add.at(given, (graph.first[found], graph.known[found]), 1)
+    return given
+
+
+def beliefs(graph: Graph, field: RandomField) -> np.ndarray:
+    """Probability of each label of each mention by loopy message passing; pattern labels are given.
+
+    A hub has one of the labels that patterns give to its mentions, if any.  So a
+    repeat gets the same evidence whatever the number of other repeats.
+    """
+    n = len(graph.known)
     own = _form_scores(graph, field)
     own[graph.known > 0] = np.where(np.eye(LABELS)[graph.known[graph.known > 0]] > 0, 0.0, -50.0)
-    a, b, kind = graph.edges.T
+    hubs = np.flatnonzero(np.bincount(graph.first, minlength=n) > 1)
+    given = _given(graph)[hubs]
+    allowed = (given > 0) | (given.sum(axis=1, keepdims=True) == 0)
+    own = np.concatenate([own, np.where(allowed, 0.0, -1e9)])  # outweighs any number of repeats
+    repeats = np.flatnonzero(np.isin(graph.first, hubs))
+    a, b = np.concatenate([graph.edges, np.stack([repeats, n + np.searchsorted(hubs, graph.first[repeats])], axis=1)]).T
+    kind = np.repeat([0, 1], [len(graph.edges), len(repeats)])
     source, target, kind = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([kind, kind])
     back = np.roll(np.arange(len(source)), len(a))  # the same edge the other way
+    text = graph.text[np.concatenate([a, a])]
     messages = np.zeros((len(source), LABELS))
-    for _ in range(rounds if len(source) else 0):
+    open_, step = np.arange(len(source)), 0.5  # edges of texts whose messages still change
+    for turn in itertools.count():
+        if not len(open_):
+            break
         total = own.copy()
-        np.add.at(total, target, messages)
-        sent = (total[source] - messages[back])[:, :, None] + field.pairs[kind]
+        np.add.at(total, target[open_], messages[open_])
+        sent = (total[source[open_]] - messages[back[open_]])[:, :, None] + field.pairs[kind[open_]]
         top = sent.max(axis=1)
         new = top + np.log(np.exp(sent - top[:, None, :]).sum(axis=1))
-        messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+        change = step * (new - new.max(axis=1, keepdims=True) - messages[open_])
+        messages[open_] += change
+        moving = np.unique(text[open_[np.abs(change).max(axis=1) > SETTLED]])
+        open_ = open_[np.isin(text[open_], moving)]
+        step *= 0.99 if turn >= CALM_FROM else 1
     np.add.at(own, target, messages)
-    return _softmax(own)
+    return _softmax(own[:n])
 
 
 def _all_spans(texts: list[str], field: RandomField, least: float) -> list[list[tuple[int, int, int, bool]]]:
@@ -250,22 +292,24 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
             rows = []
             for text in used.tolist():
                 at = np.flatnonzero(graph.text == text)
-                inside = graph.edges[np.isin(graph.edges[:, 0], at)] - [at[0], at[0], 0]
-                rows.append((graph.known[at].tolist(), graph.features[at].ravel().tolist(), inside.ravel().tolist()))
-            known, features, edges = zip(*rows) if rows else ((), (), ())
+                inside = graph.edges[np.isin(graph.edges[:, 0], at)] - at[0]
+                rows.append([x.ravel().tolist() for x in (graph.known[at], graph.features[at], inside, graph.first[at] - at[0])])
+            columns = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(used)).cast(pa.string()), *(pa.array(x, pa.list_(pa.int64())) for x in (known, features, edges))],
-                names=["id", "known", "features", "edges"],
+                [batch.column("id").take(pa.array(used)).cast(pa.string()), *(pa.array(x, pa.list_(pa.int64())) for x in columns)],
+                names=["id", "known", "features", "edges", "first"],
             )
 
     texts = stored(able.join(F.broadcast(chosen), "id").repartition(8), "pii-sample")  # at most ``sample`` rows
-    rows = texts.mapInArrow(run, "id string, known array<long>, features array<long>, edges array<long>").orderBy("id").collect()
+    shape = "id string, known array<long>, features array<long>, edges array<long>, first array<long>"
+    rows = texts.mapInArrow(run, shape).orderBy("id").collect()
     sizes = np.cumsum([0, *(len(r["known"]) for r in rows)])
-    edges = _stacked([np.array(r["edges"], np.int64).reshape(-1, 3) + [n, n, 0] for r, n in zip(rows, sizes)], 3)
+    edges = _stacked([np.array(r["edges"], np.int64).reshape(-1, 2) + n for r, n in zip(rows, sizes)], 2)
     features = _stacked([np.array(r["features"], np.int64).reshape(-1, SLOTS) for r in rows], SLOTS)
     known = _stacked([np.array(r["known"], np.int64).reshape(-1, 1) for r in rows], 1)[:, 0]
+    first = _stacked([np.array(r["first"], np.int64).reshape(-1, 1) + n for r, n in zip(rows, sizes)], 1)[:, 0]
     nothing = np.zeros(len(known), np.int64)
-    return fit(Graph(nothing, nothing, nothing, features, known, edges))
+    return fit(Graph(nothing, nothing, nothing, features, known, edges, first))
 
 
 def _stacked(parts: list[np.ndarray], width: int) -> np.ndarray:

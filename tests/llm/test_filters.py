@@ -136,3 +136,20 @@ def test_repeated_mentions_and_masking(spark):
     assert spans == {0: [("phone", True), ("phone", False)], 1: [], 2: [], 3: [], 4: []}
     masked = {r.doc_id: r.text for r in pii.mask_personal_data(docs, field).collect()}
     assert masked == dict(enumerate(texts)) | {0: "call [PHONE], later [PHONE]"}
+
+
+def test_every_repeat_of_a_number_is_found(spark):
+    rng = random.Random(6)
+    # phone numbers made up for the test; some are repeated without their country code in the training texts too
+    train = []
+    for i in range(200):
+        number = f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+        train.append((i, f"call +1 {number} now" + f" or {number}" * (i % 4)))
+    trained = pii.train(spark.createDataFrame(train, "doc_id long, text string"))
+    untrained = pii.fit(pii.mention_graph([], []))
+    for between in (" or ", " and so on" * 20 + " "):
+        for repeats in (1, 2, 5, 50):
+            text = "call +1 (017) 555-7713" + f"{between}(017) 555-7713" * repeats + " but not 20240131"
+            for field in (trained, untrained):
+                (found,) = pii._all_spans([text], field, 0.5)
+                assert [(kind, by_pattern) for kind, _, _, by_pattern in found] == [(3, True)] + [(3, False)] * repeats
