@@ -96,14 +96,12 @@ def resample(
     share: float,
     id_col: str = "doc_id",
     text_col: str = "text",
-    good_sample: int = 20_000,
     seed: int = 11,
 ) -> DataFrame:
     """``id``, ``log_weight`` and ``rank_key`` of the chosen share of texts.
 
-    ``good_ids`` (column ``id``) names texts known to be good; at most
-    ``good_sample`` of them, chosen by a hash, make up the target model.  The
-    model of the corpus and the weights cover every text whole.  The noise
+    ``good_ids`` (column ``id``) names texts known to be good; all of them make up
+    the target model.  Both models and the weights cover texts whole.  The noise
     depends only on id and ``seed``, so a rerun chooses the same texts.  Null
     and empty texts weigh 0.  Rows without an id are never chosen.  Repeated rows
     are drawn alike.
@@ -111,8 +109,7 @@ def resample(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter(
         F.col("id").isNotNull()
     )
-    target = good_ids.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(good_sample)
-    good = gram_counts(texts.join(F.broadcast(target), "id").select("id", "text"))  # at most ``good_sample`` ids
+    good = gram_counts(texts.join(good_ids.select("id"), "id", "left_semi"))
     weights = importance_weights(texts, good, gram_counts(texts))
     uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     keyed = stored(weights.withColumn("rank_key", F.col("log_weight") - F.log(-F.log(uniform))), "importance")

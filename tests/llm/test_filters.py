@@ -48,6 +48,13 @@ def test_resampling_prefers_texts_like_the_good_ones(spark):
     assert sum(i % 5 == 0 for i in chosen if i < 500) <= 2
 
 
+def test_every_good_text_counts_towards_the_target(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 997).alias("text"))
+    chosen = quality.resample(docs, docs.select(F.col("doc_id").alias("id")), 1.0)
+    assert chosen.count() == 30_000
+    assert chosen.filter("log_weight != 0").count() == 0  # all texts are good, so both models are the same
+
+
 def test_largest_with_ties(spark, monkeypatch):
     monkeypatch.setattr(quality, "BAND", 5)
     rows = spark.range(2000).select("id", F.floor(F.col("id") / 50).cast("double").alias("v"))
