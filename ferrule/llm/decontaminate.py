@@ -7,6 +7,9 @@ places of the walk equal.  Repeated samples of a few places make hash keys;
 windows that share a key with the item are compared by their exact edit
 distance.  Windows are taken where a text has some words in a row with the item,
 which every window within the distance has.
+
+With many edits walks drift apart.  Windows of items that allow so many are
+compared wherever enough of the item's words are near, which misses none.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ ITEMS_AT_ONCE = 20_000
 WALKS, PLACES = 16, 2
 #: Places are sampled from this many steps for each word; later a walk may have left its window.
 STEPS = 1.7
+#: Walks decide for items with at most so many edits, and so many for each word: 97 % of such windows share a key or more.
+WALKED_EDITS, WALKED_SHARE = 11, 0.2
 #: Shorter items are too common to tell anything.
 LEAST_WORDS = 5
 #: Windows that are embedded at once.
@@ -49,7 +54,8 @@ class ItemIndex:
     edits: np.ndarray  # most edits allowed
     vocabulary: dict[str, int]
     grams: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length: keys in order, item, place in the item
-    keys: np.ndarray  # one row for each item: a key for each walk
+    walked: np.ndarray  # whether walks decide which windows are compared
+    keys: np.ndarray  # one row for each item: a key for each walk, if walks decide
 
     @classmethod
     def build(cls, items: list[tuple[int, str | None]], similarity: float) -> ItemIndex:
@@ -74,9 +80,11 @@ class ItemIndex:
             place = np.concatenate([np.arange(len(k)) for k, _ in found])
             order = np.argsort(keys, kind="stable")
             grams[run] = keys[order], item[order], place[order]
-        index = cls(np.array([i for i, _ in known], np.int64), sizes, words, edits, vocabulary, grams, np.zeros((0, WALKS)))
-        index.keys = np.stack([walk_keys(words, sizes, walk) for walk in range(WALKS)], axis=1)
-        return index
+        walked = (edits <= WALKED_EDITS) & (edits <= WALKED_SHARE * sizes + 1e-9)
+        keys = np.zeros((len(known), WALKS), np.uint64)
+        short = words[walked, : sizes[walked].max(initial=1)]
+        keys[walked] = np.stack([walk_keys(short, sizes[walked], walk) for walk in range(WALKS)], axis=1)
+        return cls(np.array([i for i, _ in known], np.int64), sizes, words, edits, vocabulary, grams, walked, keys)
 
 
 def _gram_keys(words: np.ndarray, run: int) -> np.ndarray:
@@ -121,6 +129,25 @@ def closest_span(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(origin[end]), end
 
 
+def _enough_words(words: np.ndarray, starts: np.ndarray, index: ItemIndex, windows: np.ndarray) -> np.ndarray:
+    """Whether the words around each window (text, item, begin) hold as many of the item's as its edits leave."""
+    enough = np.zeros(len(windows), bool)
+    wanted = np.zeros(len(index.vocabulary) + 1, bool)
+    text, item, begin = windows.T
+    new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)).tolist()
+    for first, last in zip(new, [*new[1:], len(windows)]):
+        start, end = starts[text[first]], starts[text[first] + 1]
+        size, edits = index.sizes[item[first]], index.edits[item[first]]
+        own = index.words[item[first], :size]
+        wanted[own] = True
+        before = np.concatenate([[0], np.cumsum(wanted[words[start:end]])])
+        wanted[own] = False
+        low = np.maximum(begin[first:last] - edits, start) - start
+        high = np.minimum(begin[first:last] + size + edits, end) - start
+        enough[first:last] = before[high] - before[low] >= size - edits
+    return enough
+
+
 def _leaks(words: np.ndarray, starts: np.ndarray, index: ItemIndex) -> list[tuple[int, int, int, int, int]]:
     """(text number, item row, first word, end, edits) of the items found in texts given as word numbers."""
     text_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
@@ -142,12 +169,15 @@ def _leaks(words: np.ndarray, starts: np.ndarray, index: ItemIndex) -> list[tupl
     if not item:
         return []
     found = np.unique(np.stack([np.concatenate(x) for x in (text, item, begin)], axis=1), axis=0)
-    padded = np.concatenate([words, np.zeros(index.words.shape[1] + 1, np.int64)])
-    passed = []
-    for k in range(0, len(found), _AT_ONCE):
-        text, item, begin = found[k : k + _AT_ONCE].T
+    walked = index.walked[found[:, 1]]
+    passed = np.zeros(len(found), bool)
+    passed[~walked] = _enough_words(words, starts, index, found[~walked])
+    rows = np.flatnonzero(walked)
+    column = np.arange(index.sizes[index.walked].max(initial=1))
+    padded = np.concatenate([words, np.zeros(len(column) + 1, np.int64)])
+    for k in range(0, len(rows), _AT_ONCE):
+        text, item, begin = found[rows[k : k + _AT_ONCE]].T
         sizes = index.sizes[item]
-        column = np.arange(index.words.shape[1])
         at = begin[:, None] + column
         inside = (column < sizes[:, None]) & (at >= starts[text][:, None]) & (at < starts[text + 1][:, None])
         windows = np.where(inside, padded[np.where(inside, at, 0)], 0)
@@ -158,9 +188,9 @@ def _leaks(words: np.ndarray, starts: np.ndarray, index: ItemIndex) -> list[tupl
             equal = walk_keys(windows[open_], sizes[open_], walk) == index.keys[item[open_], walk]
             same[open_[equal]] = True
             open_ = open_[~equal]
-        passed.append(found[k : k + _AT_ONCE][same])
+        passed[rows[k : k + _AT_ONCE]] = same
     out: list[tuple[int, int, int, int, int]] = []
-    for text, item, begin in np.concatenate(passed).tolist() if passed else []:
+    for text, item, begin in found[passed].tolist():
         if out and out[-1][:2] == (text, item) and begin < out[-1][3]:
             continue
         size, edits = index.sizes[item], int(index.edits[item])

@@ -85,6 +85,22 @@ def test_leaks_with_edits(spark):
     assert all(r.id < 300 for r in found)
 
 
+def test_long_or_much_edited_items_are_all_found():
+    rng = random.Random(7)
+    for size, similarity in ((400, 0.8), (40, 0.6)):
+        items = [(i, " ".join(made_up_text(rng, size))) for i in range(30)]
+        index = decontaminate.ItemIndex.build(items, similarity)
+        for row, (_, item) in enumerate(items):
+            words = item.split()
+            for _ in range(int(index.edits[row])):
+                at = rng.randrange(len(words))
+                words[at : at + rng.randint(0, 1)] = ["changed"] * rng.randint(0, 1)
+            text = [*made_up_text(rng, 50), *words, *made_up_text(rng, 50)]
+            numbers = decontaminate.np.array([index.vocabulary.get(w, 0) for w in text])
+            found = decontaminate._leaks(numbers, decontaminate.np.array([0, len(text)]), index)
+            assert row in [x[1] for x in found]
+
+
 def test_closest_span():
     item, text = (decontaminate.np.array(x) for x in ([1, 2, 3, 4, 5], [9, 9, 1, 2, 7, 4, 5, 9]))
     assert decontaminate.closest_span(item, text) == (1, 2, 7)
