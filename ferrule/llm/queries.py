@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.llm import (
-    decontaminate, embedding_dedup, packing, pii, quality, simhash, substring_dedup, toxicity, url_reputation, warc,
+    alignment, decontaminate, embedding_dedup, packing, pii, quality, secrets, simhash, substring_dedup, toxicity, url_reputation,
+    warc,
 )
 from ferrule.session import run_folder
 from ferrule.sources.tables import read_table
@@ -111,3 +112,29 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how common the linked pairs are."""
+    found = alignment.align_tokens(read_table(spark, sf_dir, "documents", "doc_id", "text"), with_groups=False)
+    return found.withColumnRenamed("id", "doc_id").drop("groups")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document, found through a new ledger."""
+    docs = read_table(spark, sf_dir, "documents", "doc_id", "text")
+    versions = docs.select(F.col("doc_id").alias("path"), F.lit(1).alias("version"), F.col("text").alias("content"))
+    found = secrets.scan_history(versions, run_folder(spark, "secret-ledger"))
+    kinds = [rule.kind for rule in secrets.BASE_RULES]
+    base = F.filter("findings", lambda f: f["kind"].isin(kinds))
+
+    def places(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        F.col("path").alias("doc_id"), *map(number, kinds), F.sha2(places(base), 256).alias("base_sha256"),
+        places(F.col("findings")).alias("spans"),
+    )
