@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.llm import (
-    alignment, decontaminate, embedding_dedup, packing, pii, quality, secrets, simhash, substring_dedup, toxicity, url_reputation,
-    warc,
+    alignment, decontaminate, embedding_dedup, filter_audit, packing, pii, quality, secrets, simhash, substring_dedup, toxicity,
+    url_reputation, warc,
 )
 from ferrule.session import run_folder
 from ferrule.sources.tables import read_table
@@ -138,3 +138,11 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("path").alias("doc_id"), *map(number, kinds), F.sha2(places(base), 256).alias("base_sha256"),
         places(F.col("findings")).alias("spans"),
     )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    labels = read_table(spark, sf_dir, "labels").select(
+        F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic")
+    )
+    return filter_audit.compare_orders(filter_audit.failed_filters(read_table(spark, sf_dir, "documents")), labels)
