@@ -36,7 +36,7 @@ SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+
 #: White space so long that the tokenizer's pattern would run out of memory on it.
 LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 #: Bytes of text in one shard.
-SHARD_BYTES = 6_000_000
+SHARD_BYTES = 2_000_000
 #: Stands between the two id tuples of a window.
 BETWEEN = 0xFFFFFFFF
 
