@@ -109,7 +109,8 @@ def resample(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter(
         F.col("id").isNotNull()
     )
-    good = gram_counts(texts.join(good_ids.select("id"), "id", "left_semi"))
+    # shuffled at every size: the good ids grow with the texts
+    good = gram_counts(texts.join(good_ids.select("id").hint("shuffle_hash"), "id", "left_semi"))
     weights = importance_weights(texts, good, gram_counts(texts))
     uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     keyed = stored(weights.withColumn("rank_key", F.col("log_weight") - F.log(-F.log(uniform))), "importance")
