@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION = "version-"
+#: Folders of a table that is replaced as a whole; the older one is written next.
+SLOTS = ("slot-a", "slot-b")
 
 
 def table_path(store: str, name: str) -> str:
@@ -27,20 +28,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Folder names of the versions that ``replace`` began to write, oldest first."""
-    fs, p = _hadoop_path(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    return sorted(n for n in names if n.startswith(VERSION))
+def _complete_slot(spark: SparkSession, path: str) -> str | None:
+    """The slot whose write was completed last."""
+    done = []
+    for slot in SLOTS:
+        fs, marker = _hadoop_path(spark, f"{path}/{slot}/_SUCCESS")
+        if fs.exists(marker):
+            done.append((fs.getFileStatus(marker).getModificationTime(), slot))
+    return max(done)[1] if done else None
 
 
 def current(spark: SparkSession, path: str) -> str | None:
-    """The folder with a table's rows: its latest complete version, or ``path`` if it has no versions."""
-    versions = _versions(spark, path)
-    for name in reversed(versions):
-        if exists(spark, f"{path}/{name}/_SUCCESS"):
-            return f"{path}/{name}"
-    return path if not versions and exists(spark, path) else None
+    """The folder with a table's rows: its last complete slot, or ``path`` if it was never replaced."""
+    slot = _complete_slot(spark, path)
+    if slot is not None:
+        return f"{path}/{slot}"
+    return path if exists(spark, path) and not any(exists(spark, f"{path}/{slot}") for slot in SLOTS) else None
 
 
 def read(spark: SparkSession, store: str, name: str, schema: str | None = None) -> DataFrame | None:
@@ -62,15 +65,14 @@ def append(df: DataFrame, store: str, name: str, partition_by: list[str] | None
 
 
 def replace(df: DataFrame, store: str, name: str) -> None:
-    """Replace the whole table by a new version, which may be computed from the one before.
+    """Replace the whole table by new rows, which may be computed from the ones before.
 
-    Readers get the new version once it is complete, so a failed write leaves
-    the table as it was.  Versions before it stay in the store.
+    Readers get the new rows once all are written, so a failed write leaves the
+    table as it was.  The rows before stay until the next replacement.
     """
     path = table_path(store, name)
-    last = _versions(df.sparkSession, path)[-1:]
-    number = int(last[0].removeprefix(VERSION)) + 1 if last else 1
-    df.write.parquet(f"{path}/{VERSION}{number:08d}")
+    last = _complete_slot(df.sparkSession, path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{SLOTS[last == SLOTS[0]]}")
 
 
 def overwrite(df: DataFrame, store: str, name: str) -> None:

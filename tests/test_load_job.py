@@ -9,7 +9,7 @@ import pytest
 from ferrule.operators import ingest
 from ferrule.plans import load_job, storage
 from ferrule.session import run_folder
-from test_ingest import F1, SIX, feed, types
+from test_ingest import F1, F2, SIX, feed, types
 
 CORRECTED = [row[:9] + ("50.00", row[10]) for row in SIX[:3]]  # no faults left, another cost; made up for the test
 
@@ -49,6 +49,45 @@ def test_stop_before_the_end_then_corrected_file(spark, monkeypatch, broken):
     assert counts(spark, store) == [(3, 0)]
 
 
+def test_counts_after_a_stop_equal_those_of_one_run(spark, monkeypatch):
+    other = "patient_encounter_F00_20250301.csv"  # of the same date, with the same encounters; made up for the test
+    store, write = run_folder(spark, "test"), storage.append
+    load_job.run_load(spark, feed(spark, [(other, *row[1:]) for row in SIX[:1]]), types(spark), store)
+
+    def stopping(df, store, name, *args):
+        if name == "etl_run_log":
+            raise SystemExit  # the machine is gone after the curated table was written
+        write(df, store, name, *args)
+
+    again = [(F2, *row[1:]) for row in SIX]
+    for _ in range(2):
+        monkeypatch.setattr(storage, "append", stopping)
+        with pytest.raises(SystemExit):
+            load_job.run_load(spark, feed(spark, SIX + again), types(spark), store)
+    monkeypatch.setattr(storage, "append", write)
+    load_job.run_load(spark, feed(spark, SIX + again), types(spark), store)
+    assert sorted(counts(spark, store)) == [(0, 3), (1, 0), (2, 1)]
+
+
+def test_corrected_old_file_beats_a_later_one(spark):
+    store = run_folder(spark, "test")
+    later = [(F2, *row[1:9], "60.00", row[10]) for row in SIX[:3]]  # made up for the test
+    load_job.adopt_files(spark, feed(spark, SIX + later), types(spark), store)
+    assert load_job.quarantined_lines(spark, store).count() == 2
+    done = spark.createDataFrame([(F2, "SUCCESS"), (F1, "FAILED")], "source_file_name string, load_status string")
+    refused = [(F2, *row[1:9], "99.00", row[10]) for row in SIX[:3]]
+    sent = feed(spark, [*CORRECTED[:2], (F1, 9, "77", *CORRECTED[0][3:]), *refused])
+    before = {r.encounter_id: r.created_datetime for r in load_job.curated_table(spark, store).collect()}
+    table = load_job.run_load(spark, sent, types(spark), store, done, corrected=True)
+    rows = {r.encounter_id: r for r in table.collect()}
+    assert {i: float(r.cost) for i, r in rows.items()} == {1: 50.0, 2: 50.0, 3: 60.0, 77: 50.0}
+    assert all(rows[i].created_datetime == t for i, t in before.items()) and rows[1].updated_datetime > before[1]
+    assert load_job.quarantined_lines(spark, store).count() == 0
+    assert counts(spark, store) == [(1, 2)]
+    again = load_job.run_load(spark, sent, types(spark), store, done, corrected=True)
+    assert sorted(again.collect()) == sorted(rows.values()) and counts(spark, store) == [(1, 2)]
+
+
 def test_log_has_ids_and_ordered_times(spark):
     store = run_folder(spark, "test")
     load_job.run_load(spark, feed(spark, SIX), types(spark), store)
