@@ -96,16 +96,16 @@ def load_failure_alerts(attempts: DataFrame) -> DataFrame:
     )
 
 
+def result_key() -> Column:
+    """The key of a quality rule result in alerts: rule, date and, if the result has one, dimension."""
+    return F.concat_ws("|", "rule_code", date_text(F.col("metric_date")), "dimension_1")
+
+
 def quality_alerts(results: DataFrame) -> DataFrame:
     """Rule results that warned or failed, as DQ alert candidates."""
     r = results.filter(F.col("status").isin("WARN", "FAIL"))
     warn = F.col("status") == "WARN"
-    srk = F.concat(
-        F.col("rule_code"),
-        F.lit("|"),
-        date_text(F.col("metric_date")),
-        F.when(F.col("dimension_1").isNotNull(), F.concat(F.lit("|"), F.col("dimension_1"))).otherwise(F.lit("")),
-    )
+    srk = result_key()
     return _candidate(
         r,
         alert_code=F.when(warn, "DQ_WARNING").otherwise("DQ_FAILURE"),
@@ -184,7 +184,7 @@ def candidate_order() -> list[Column]:
 
 
 def _new_alert_id(now: Column) -> Column:
-    h = F.xxhash64(F.col("alert_code"), _norm_key(F.col("dedupe_key")), F.col("source_record_key"), now)
+    h = F.xxhash64(F.col("alert_code"), _norm_key(F.col("dedupe_key")), F.col("source_record_key"), F.col("_rn"), now)
     return h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 

@@ -28,16 +28,16 @@ RESULT_COLUMNS = [
     "message_text",
 ]
 
-# Rule catalogue: code, descriptive name, category, severity, active by default.
+# Rule catalogue: code, what the rule finds, category, severity, active by default.
 RULE_CATALOGUE = [
-    ("VOL_DAILY_TOTAL", "Daily encounter volume anomaly", "Volume", "CRITICAL", True),
-    ("COMP_DIAGNOSIS_NULL", "Diagnosis code completeness", "Completeness", "WARN", True),
-    ("DUP_BUSINESS_KEY", "Duplicate business keys", "Uniqueness", "CRITICAL", True),
-    ("REF_PRACTICE", "Practice referential integrity", "Referential", "CRITICAL", True),
-    ("REF_ENCOUNTER_TYPE", "Encounter type referential integrity", "Referential", "CRITICAL", True),
-    ("DIST_ENCOUNTER_TYPE", "Encounter type distribution drift", "Distribution", "WARN", True),
-    ("OUTLIER_COST", "High cost outliers", "Outlier", "WARN", True),
-    ("VOL_PRACTICE_MINIMUM", "Practice minimum daily volume", "Volume", "WARN", False),
+    ("VOL_DAILY_TOTAL", "Day with far more or fewer encounters than the weeks before", "Volume", "CRITICAL", True),
+    ("COMP_DIAGNOSIS_NULL", "Day with many encounters that lack a diagnosis", "Completeness", "WARN", True),
+    ("DUP_BUSINESS_KEY", "Encounter delivered more than once", "Uniqueness", "CRITICAL", True),
+    ("REF_PRACTICE", "Encounter at a practice that is not registered", "Referential", "CRITICAL", True),
+    ("REF_ENCOUNTER_TYPE", "Encounter of a type that is not registered", "Referential", "CRITICAL", True),
+    ("DIST_ENCOUNTER_TYPE", "Encounter type with another share of the day than before", "Distribution", "WARN", True),
+    ("OUTLIER_COST", "Encounter far dearer than those of the month before", "Outlier", "WARN", True),
+    ("VOL_PRACTICE_MINIMUM", "Active practice with too few encounters on a day", "Volume", "WARN", False),
 ]
 
 DEC = "decimal(18,4)"
@@ -93,9 +93,9 @@ def daily_metrics(enc: DataFrame) -> DataFrame:
     )
 
 
-def merge_metrics(history: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Upsert fresh metric rows into a metric history: one row per date, fresh rows win."""
-    kept = history.join(fresh.select("metric_date"), "metric_date", "left_anti")
+def merge_daily(history: DataFrame, fresh: DataFrame, date: str = "metric_date") -> DataFrame:
+    """Upsert fresh rows into a history: all rows of a date that has fresh ones give way to them."""
+    kept = history.join(fresh.select(date).distinct(), date, "left_anti")
     return kept.unionByName(fresh)
 
 
@@ -203,9 +203,17 @@ def orphans(enc: DataFrame, practices: DataFrame, encounter_types: DataFrame) ->
     )
 
 
-def distribution_drift(enc: DataFrame, lookback: int = 14, min_history: int = 7, max_diff: float = 0.15) -> DataFrame:
-    """Warn when a type's share of the day moves more than ``max_diff`` from its mean share on prior days."""
-    g = enc.groupBy("encounter_date", "encounter_type_code").agg(F.count(F.lit(1)).alias("_n"))
+def daily_types(enc: DataFrame) -> DataFrame:
+    """Encounters per date and type."""
+    return enc.groupBy("encounter_date", "encounter_type_code").agg(F.count(F.lit(1)).alias("encounters"))
+
+
+def distribution_drift(types: DataFrame, lookback: int = 14, min_history: int = 7, max_diff: float = 0.15) -> DataFrame:
+    """Warn when a type's share of the day moves more than ``max_diff`` from its mean share on prior days.
+
+    ``types`` is the result of ``daily_types``.
+    """
+    g = types.withColumnRenamed("encounters", "_n")
     day = Window.partitionBy("encounter_date")
     g = g.withColumn("_share", ratio(F.col("_n"), F.sum("_n").over(day), 4))
     w = Window.partitionBy("encounter_type_code").orderBy(_day_number(F.col("encounter_date"))).rangeBetween(
@@ -230,16 +238,20 @@ def distribution_drift(enc: DataFrame, lookback: int = 14, min_history: int = 7,
     )
 
 
-def cost_thresholds(enc: DataFrame, lookback: int = 30, min_rows: int = 10, k: int = 3) -> DataFrame:
-    """Per date, the outlier threshold mean + k sd over all rows of the previous ``lookback`` days.
-
-    Daily count, sum and sum of squares are exact decimals; the running
-    sums over the range window give the history mean and sample variance.
-    """
+def daily_costs(enc: DataFrame) -> DataFrame:
+    """Per date: number of encounters, exact sum of their costs and of the squares."""
     c = F.col("cost").cast("decimal(12,2)")
-    daily = enc.groupBy("encounter_date").agg(
+    return enc.groupBy("encounter_date").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(c).alias("_s"), F.sum(c * c).alias("_ss")
     )
+
+
+def cost_thresholds(daily: DataFrame, lookback: int = 30, min_rows: int = 10, k: int = 3) -> DataFrame:
+    """Per date, the outlier threshold mean + k sd over all rows of the previous ``lookback`` days.
+
+    ``daily`` is the result of ``daily_costs``; running sums over its range window
+    give the history's mean and sample variance.
+    """
     w = Window.orderBy(_day_number(F.col("encounter_date"))).rangeBetween(-lookback, -1)
     h = daily.select(
         "encounter_date",
@@ -263,9 +275,8 @@ def cost_outlier_rows(enc: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def cost_outliers(enc: DataFrame, lookback: int = 30, min_rows: int = 10, k: int = 3) -> DataFrame:
-    """Per date: rows above the history threshold; WARN if any."""
-    th = cost_thresholds(enc, lookback, min_rows, k)
+def cost_outliers(enc: DataFrame, th: DataFrame) -> DataFrame:
+    """Per date of ``th`` (``cost_thresholds``): rows above the threshold; WARN if any."""
     flagged = cost_outlier_rows(enc, th).groupBy("encounter_date").agg(
         F.count(F.lit(1)).alias("_flagged"), F.max("cost").alias("_max_cost")
     )
@@ -321,7 +332,7 @@ def rule_results(checks: list[DataFrame], catalogue: DataFrame) -> DataFrame:
 
 
 def issue_details(valid: DataFrame, enc: DataFrame, practices: DataFrame, encounter_types: DataFrame,
-                  thresholds: DataFrame | None = None) -> DataFrame:
+                  thresholds: DataFrame) -> DataFrame:
     """One row per offending encounter behind the duplicate, orphan and cost-outlier rules."""
     key = [F.col(c) for c in BUSINESS_KEY]
     dups = duplicate_key_groups(valid)
@@ -341,8 +352,7 @@ def issue_details(valid: DataFrame, enc: DataFrame, practices: DataFrame, encoun
         F.lit("REF_ENCOUNTER_TYPE"), F.lit("UNKNOWN_ENCOUNTER_TYPE"), F.col("encounter_date"), *key,
         F.col("encounter_type_code"),
     )
-    th = thresholds if thresholds is not None else cost_thresholds(enc)
-    out = cost_outlier_rows(enc, th).select(
+    out = cost_outlier_rows(enc, thresholds).select(
         F.lit("OUTLIER_COST"), F.lit("HIGH_COST_OUTLIER"), F.col("encounter_date"), *key,
         F.col("cost").cast("decimal(12,2)").cast("string"),
     )

@@ -1,11 +1,18 @@
 """The monitoring jobs and the named alert queries.
 
+A run reads the stored queue, records its history events, and replaces the queue
+at the end.  The queue it began from is kept until the next run, so a run that is
+repeated after a stop begins from it again and leaves what one run would have.
+
 ``now`` is an argument everywhere; the named queries use the fixed reporting
 instant of the shipped queue snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,10 +53,10 @@ def candidates_from(attempts: DataFrame, results: DataFrame, dates: DataFrame, k
 
 def candidates(spark: SparkSession, root: str) -> DataFrame:
     """The alert candidates of a folder of tables; its curated table is built once and stored."""
-    valid, enc, types = quality_plan.stored_inputs(spark, root)
-    results = quality_plan.results_from(spark, valid, enc, types, encounters.practices(spark, root))
+    tables = quality_plan.run_quality_job(spark, root, run_folder(spark, "quality"))
     return candidates_from(
-        read_table(spark, root, "load_attempts"), results, file_dates(spark, root), reporting.daily_kpis(enc)
+        read_table(spark, root, "load_attempts"), tables["dq_result"], file_dates(spark, root),
+        reporting.daily_kpis(tables["curated"]),
     )
 
 
@@ -58,7 +65,7 @@ def load_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.quality_alerts(quality_plan.results(spark, root))
+    return alerts.quality_alerts(quality_plan.quality_rule_results(spark, root))
 
 
 def missing_run_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -70,22 +77,54 @@ def stale_snapshot_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts.stale_snapshot_alerts(file_dates(spark, root), kpis)
 
 
-def _seed_queue(spark: SparkSession, store: str, initial: DataFrame) -> DataFrame:
+def _opening_queue(spark: SparkSession, store: str, initial: DataFrame, run: str) -> DataFrame:
+    """The stored queue, or ``initial`` if there is none, as it was when the run first began."""
+    if storage.complete(spark, store, "_opening_queue"):
+        kept = storage.read(spark, store, "_opening_queue")
+        if not kept.filter(F.col("run") == run).isEmpty():
+            return kept.filter(F.col("alert_id").isNotNull()).drop("run")
     q = storage.read(spark, store, "alert_queue")
-    if q is None:
-        storage.replace(initial.select(*alerts.QUEUE_COLUMNS), store, "alert_queue")
-        q = storage.read(spark, store, "alert_queue")
-    return q
+    q = (initial if q is None else q).select(*alerts.QUEUE_COLUMNS)
+    marker = spark.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in q.dtypes])
+    storage.overwrite(q.unionByName(marker).withColumn("run", F.lit(run)), store, "_opening_queue")
+    return storage.read(spark, store, "_opening_queue").filter(F.col("alert_id").isNotNull()).drop("run")
+
+
+def _kept(df: DataFrame, store: str, name: str) -> DataFrame:
+    storage.overwrite(df, store, name)
+    return storage.read(df.sparkSession, store, name)
+
+
+def _admit(q: DataFrame, cands: DataFrame, pol: DataFrame, now, store: str, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The queue with the candidates it admits, those, and their history events."""
+    admitted = _kept(alerts.enqueue(q, cands, pol, now), store, name)
+    return q.unionByName(admitted.select(*alerts.QUEUE_COLUMNS)), admitted, alerts.created_events(admitted)
+
+
+def _retry(q: DataFrame, pol: DataFrame, now, store: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The queue with failed alerts returned to NEW, the changes, and their history events."""
+    retried = _kept(alerts.retries(q, pol), store, "_retried")
+    return alerts.apply_changes(q, retried, now), retried, alerts.status_events(retried, "RETRIED", now)
+
+
+def _escalate(q: DataFrame, pol: DataFrame, now, store: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The queue with overdue alerts escalated and one ageing alert for them, the changes, and all history events."""
+    escalated = _kept(alerts.escalations(q, pol, now), store, "_escalated")
+    q, _, raised = _admit(alerts.apply_changes(q, escalated, now), alerts.ageing_candidate(escalated, now), pol, now, store, "_ageing")
+    return q, escalated, alerts.status_events(escalated, "ESCALATED", now, with_old=False).unionByName(raised)
 
 
-def run_enqueue(spark: SparkSession, store: str, initial_queue: DataFrame, cands: DataFrame, pol: DataFrame, now) -> DataFrame:
+def _commit(q: DataFrame, events: DataFrame, store: str, run: str) -> None:
+    storage.record(events, store, "alert_history", run)
+    storage.replace(q, store, "alert_queue")
+
+
+def run_enqueue(spark: SparkSession, store: str, initial_queue: DataFrame, cands: DataFrame, pol: DataFrame, now,
+                run: str | None = None) -> DataFrame:
     """Admit candidates into the stored queue and log a CREATED event for each; returns the admitted rows."""
-    q = _seed_queue(spark, store, initial_queue)
-    admitted = alerts.enqueue(q, cands, pol, now)
-    storage.overwrite(admitted, store, "_admitted_batch")
-    admitted = storage.read(spark, store, "_admitted_batch")
-    storage.append(admitted.select(*alerts.QUEUE_COLUMNS), store, "alert_queue")
-    storage.append(alerts.created_events(admitted), store, "alert_history")
+    run = run or uuid.uuid4().hex
+    q, admitted, events = _admit(_opening_queue(spark, store, initial_queue, run), cands, pol, now, store, "_admitted")
+    _commit(q, events, store, run)
     return admitted
 
 
@@ -99,43 +138,54 @@ def alert_enqueue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _kept(df: DataFrame, store: str, name: str) -> DataFrame:
-    storage.overwrite(df, store, name)
-    return storage.read(df.sparkSession, store, name)
-
-
-def run_retry(spark: SparkSession, store: str, initial_queue: DataFrame, pol: DataFrame, now) -> DataFrame:
+def run_retry(spark: SparkSession, store: str, initial_queue: DataFrame, pol: DataFrame, now, run: str | None = None) -> DataFrame:
     """Return failed alerts to NEW in the stored queue and log a RETRIED event for each; returns the changes."""
-    q = _seed_queue(spark, store, initial_queue)
-    retried = _kept(alerts.retries(q, pol), store, "_retried")
-    storage.append(alerts.status_events(retried, "RETRIED", now), store, "alert_history")
-    storage.replace(alerts.apply_changes(q, retried, now), store, "alert_queue")
+    run = run or uuid.uuid4().hex
+    q, retried, events = _retry(_opening_queue(spark, store, initial_queue, run), pol, now, store)
+    _commit(q, events, store, run)
     return retried
 
 
-def run_escalation(spark: SparkSession, store: str, initial_queue: DataFrame, pol: DataFrame, now) -> DataFrame:
+def run_escalation(spark: SparkSession, store: str, initial_queue: DataFrame, pol: DataFrame, now,
+                   run: str | None = None) -> DataFrame:
     """Escalate overdue alerts in the stored queue, log them and raise one ageing alert; returns the changes."""
-    q = _seed_queue(spark, store, initial_queue)
-    escalated = _kept(alerts.escalations(q, pol, now), store, "_escalated")
-    q = alerts.apply_changes(q, escalated, now)
-    ageing = _kept(alerts.enqueue(q, alerts.ageing_candidate(escalated, now), pol, now), store, "_ageing")
-    events = alerts.status_events(escalated, "ESCALATED", now, with_old=False).unionByName(alerts.created_events(ageing))
-    storage.append(events, store, "alert_history")
-    storage.replace(q.unionByName(ageing.select(*alerts.QUEUE_COLUMNS)), store, "alert_queue")
+    run = run or uuid.uuid4().hex
+    q, escalated, events = _escalate(_opening_queue(spark, store, initial_queue, run), pol, now, store)
+    _commit(q, events, store, run)
     return escalated
 
 
-def run_monitoring(spark: SparkSession, store: str, initial_queue: DataFrame, cands: DataFrame, pol: DataFrame,
-                   now) -> DataFrame:
-    """Enqueue, retry, escalate and summarise, storing queue, history and summary; returns the stored queue."""
-    run_enqueue(spark, store, initial_queue, cands, pol, now)
-    run_retry(spark, store, initial_queue, pol, now)
-    run_escalation(spark, store, initial_queue, pol, now)
+def run_monitoring(spark: SparkSession, store: str, initial_queue: DataFrame, cands: DataFrame, pol: DataFrame, now,
+                   run: str | None = None) -> DataFrame:
+    """Enqueue, retry, escalate and summarise, storing queue, history and summary; returns the stored queue.
+
+    The alerts that candidates led to are stored as ``alerts_admitted``.
+    """
+    run = run or uuid.uuid4().hex
+    q, admitted, created = _admit(_opening_queue(spark, store, initial_queue, run), cands, pol, now, store, "_admitted")
+    storage.record(admitted, store, "alerts_admitted", run)
+    q, _, retried = _retry(q, pol, now, store)
+    q, _, escalated = _escalate(q, pol, now, store)
+    _commit(q, created.unionByName(retried).unionByName(escalated), store, run)
     final = storage.read(spark, store, "alert_queue")
     storage.replace(alerts.operational_summary(final, now), store, "alert_operational_summary")
     return final
 
 
+def run_settlement(spark: SparkSession, store: str, initial_queue: DataFrame, settled: Callable[[DataFrame], DataFrame],
+                   cands: DataFrame, pol: DataFrame, now, run: str | None = None) -> DataFrame:
+    """Close the alerts that ``settled`` finds in the stored queue, then admit candidates; returns the closed ones.
+
+    The closed alerts are stored as ``alerts_closed``, with one history event each.
+    """
+    run = run or uuid.uuid4().hex
+    q = _opening_queue(spark, store, initial_queue, run)
+    closed = storage.record(settled(q), store, "alerts_closed", run)
+    q, _, created = _admit(alerts.apply_changes(q, closed, now), cands, pol, now, store, "_admitted")
+    _commit(q, alerts.status_events(closed, "CLOSED", now).unionByName(created), store, run)
+    return closed
+
+
 def daily_monitoring(spark: SparkSession, root: str) -> DataFrame:
     store = run_folder(spark, "monitoring")
     final = run_monitoring(spark, store, queue(spark, root), candidates(spark, root), policies(spark, root), _now())

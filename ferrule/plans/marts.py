@@ -37,17 +37,22 @@ MARTS = {
 
 
 def refresh_marts(spark: SparkSession, enc: DataFrame, store: str, parallel_jobs: int = 4) -> DataFrame:
+    """Store the curated table, then ``write_marts`` from it."""
+    storage.overwrite(enc, store, "curated_snapshot")
+    return write_marts(storage.read(spark, store, "curated_snapshot"), store, parallel_jobs)
+
+
+def write_marts(enc: DataFrame, store: str, parallel_jobs: int = 4) -> DataFrame:
     """Overwrite each mart under ``store``/marts; returns (mart_name, row_count) of the stored marts.
 
-    The marts only read the stored snapshot and never each other, so up to
+    ``enc`` is a stored curated table.  The marts only read that table and never each other, so up to
     ``parallel_jobs`` of their writes run as concurrent Spark jobs; each is a
     small job that alone would leave most executor slots idle.
     """
-    storage.overwrite(enc, store, "curated_snapshot")
-    snap = storage.read(spark, store, "curated_snapshot")
+    spark = enc.sparkSession
 
     def write(name: str) -> None:
-        storage.replace(MARTS[name](snap), f"{store}/marts", name)
+        storage.replace(MARTS[name](enc), f"{store}/marts", name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         for done in [pool.submit(write, name) for name in MARTS]:

@@ -1,8 +1,10 @@
 """The daily quality job and the named quality queries.
 
-The job profiles every encounter date of the curated table, runs each active
-rule for all dates at once, and stores the metric history (upserted by
-date), the rule results, the offending rows and one run row per date.
+The job profiles the encounter dates it is given and adds them to three small
+histories with a few rows for each date: metrics, costs (count, sum and sum of
+squares) and encounters by type.  Rules that compare a date with those before it
+read these histories, so a new date is checked without reading the encounters of
+others.  Results, offending rows and run records are stored by run.
 """
 
 from __future__ import annotations
@@ -14,6 +16,13 @@ from ferrule.operators import ingest, quality, reporting
 from ferrule.plans import encounters, storage
 from ferrule.session import run_folder, stored
 
+#: Histories with rows for each date, their date column and what they are made of.
+HISTORIES = {
+    "daily_metric_history": ("metric_date", quality.daily_metrics),
+    "daily_cost_history": ("encounter_date", quality.daily_costs),
+    "daily_type_history": ("encounter_date", quality.daily_types),
+}
+
 
 def _inputs(spark: SparkSession, root: str):
     raw = encounters.feed(spark, root)
@@ -23,75 +32,69 @@ def _inputs(spark: SparkSession, root: str):
     return valid, enc, types
 
 
-def checks_from(valid: DataFrame, enc: DataFrame, types: DataFrame, prac: DataFrame,
-                include_minimum_volume: bool = False) -> list[DataFrame]:
-    """Every rule's result rows from the valid lines and the curated table."""
-    metrics = quality.daily_metrics(enc)
-    checks = [
-        quality.volume_anomaly(metrics),
-        quality.completeness(metrics),
-        quality.duplicate_keys(valid),
-        quality.orphans(enc, prac, types),
-        quality.distribution_drift(enc),
-        quality.cost_outliers(enc),
-    ]
-    if include_minimum_volume:
-        checks.append(quality.minimum_volume(enc, prac))
-    return checks
-
-
 def _catalogue(spark: SparkSession, include_minimum_volume: bool) -> DataFrame:
     cat = quality.rule_catalogue(spark)
     return cat.withColumn("is_active", F.lit(True)) if include_minimum_volume else cat
 
 
-def store_inputs(raw: DataFrame, types: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
-    """Store the valid lines and the curated table, which every rule reads."""
-    spark = raw.sparkSession
-    storage.overwrite(ingest.conform(raw, types), store, "_valid_lines")
-    valid = storage.read(spark, store, "_valid_lines")
-    storage.overwrite(ingest.fold_files(valid), store, "_curated")
-    return valid, storage.read(spark, store, "_curated")
-
-
-def stored_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Valid lines, curated table (both stored) and encounter types of a folder of tables."""
-    types = encounters.encounter_types(spark, root)
-    return *store_inputs(encounters.feed(spark, root), types, run_folder(spark, "quality-inputs")), types
+def _extend_history(enc: DataFrame, store: str, name: str) -> DataFrame:
+    """Bring the dates of ``enc`` up to date in a history; returns the whole history."""
+    date, profile = HISTORIES[name]
+    fresh, history = profile(enc), storage.read(enc.sparkSession, store, name)
+    storage.replace(fresh if history is None else quality.merge_daily(history, fresh, date), store, name)
+    return storage.read(enc.sparkSession, store, name)
 
 
-def results_from(spark: SparkSession, valid: DataFrame, enc: DataFrame, types: DataFrame, prac: DataFrame,
-                 include_minimum_volume: bool = False) -> DataFrame:
-    checks = checks_from(valid, enc, types, prac, include_minimum_volume)
-    return quality.rule_results(checks, _catalogue(spark, include_minimum_volume))
+def run_checks(valid: DataFrame, enc: DataFrame, types: DataFrame, prac: DataFrame, store: str, run: str = "all",
+               include_minimum_volume: bool = False) -> dict[str, DataFrame]:
+    """Run all active rules for the dates of ``enc`` and store histories, results, issues and run records.
 
+    ``valid`` holds the valid lines and ``enc`` the curated encounters of the dates
+    to check; both are read several times, so they should be stored.  A run that
+    is repeated under its name replaces what it stored before.  Returns what this
+    run stored.
+    """
+    spark = enc.sparkSession
+    metrics, costs, kinds = (_extend_history(enc, store, name) for name in HISTORIES)
+    dates = F.broadcast(enc.select("encounter_date").distinct())  # one row for each date
 
-def results(spark: SparkSession, root: str) -> DataFrame:
-    return results_from(spark, *stored_inputs(spark, root), encounters.practices(spark, root))
+    def checked(rows: DataFrame, date: str = "metric_date") -> DataFrame:
+        return rows.join(dates, rows[date] == dates["encounter_date"], "left_semi")
 
+    limits = checked(quality.cost_thresholds(costs), "encounter_date")
+    checks = [
+        checked(quality.volume_anomaly(metrics)),
+        quality.completeness(checked(metrics)),
+        quality.duplicate_keys(valid),
+        quality.orphans(enc, prac, types),
+        checked(quality.distribution_drift(kinds)),
+        quality.cost_outliers(enc, limits),
+    ]
+    if include_minimum_volume:
+        checks.append(quality.minimum_volume(enc, prac))
+    found = storage.record(quality.rule_results(checks, _catalogue(spark, include_minimum_volume)), store, "dq_result", run)
+    return {
+        "daily_metric_history": metrics,
+        "dq_result": found,
+        "dq_issue_detail": storage.record(quality.issue_details(valid, enc, prac, types, limits), store, "dq_issue_detail", run),
+        "dq_run": storage.record(quality.run_summary(found, enc), store, "dq_run", run),
+    }
 
-def run_checks(raw: DataFrame, types: DataFrame, prac: DataFrame, store: str,
-               include_minimum_volume: bool = False) -> dict[str, DataFrame]:
-    """Run all active rules for every date and store metrics, results, issues and runs.
 
-    Metric history is keyed by date: fresh dates replace their partitions and
-    other dates stay.  Results, issues and runs are appended.  Returns the
-    stored tables.
-    """
-    spark = raw.sparkSession
-    valid, enc = store_inputs(raw, types, store)
-    storage.overwrite_partitions(quality.daily_metrics(enc), store, "daily_metric_history", ["metric_date"])
-    storage.append(results_from(spark, valid, enc, types, prac, include_minimum_volume), store, "dq_result")
-    found = storage.read(spark, store, "dq_result")
-    storage.append(quality.issue_details(valid, enc, prac, types), store, "dq_issue_detail")
-    storage.append(quality.run_summary(found, enc), store, "dq_run")
-    return {n: storage.read(spark, store, n) for n in ("daily_metric_history", "dq_result", "dq_issue_detail", "dq_run")}
+def run_quality_job(spark: SparkSession, root: str, store: str, include_minimum_volume: bool = False) -> dict:
+    """``run_checks`` for every date of a folder of tables; the curated table comes with the results."""
+    types = encounters.encounter_types(spark, root)
+    storage.overwrite(ingest.conform(encounters.feed(spark, root), types), store, "_valid_lines")
+    valid = storage.read(spark, store, "_valid_lines")
+    storage.overwrite(ingest.fold_files(valid), store, "_curated")
+    enc = storage.read(spark, store, "_curated")
+    tables = run_checks(valid, enc, types, encounters.practices(spark, root), store,
+                        include_minimum_volume=include_minimum_volume)
+    return tables | {"curated": enc}
 
 
-def run_quality_job(spark: SparkSession, root: str, store: str, include_minimum_volume: bool = False) -> dict:
-    """``run_checks`` over a folder of tables."""
-    return run_checks(encounters.feed(spark, root), encounters.encounter_types(spark, root),
-                      encounters.practices(spark, root), store, include_minimum_volume)
+def _job(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return run_quality_job(spark, root, run_folder(spark, "quality"))
 
 
 def _ordered_metrics(df: DataFrame) -> DataFrame:
@@ -104,9 +107,7 @@ def _ordered_metrics(df: DataFrame) -> DataFrame:
 def daily_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Profile each encounter date, upserted into a metric history stored under the shared folder."""
     _, enc, _ = _inputs(spark, root)
-    store = run_folder(spark, "quality-metrics")
-    storage.overwrite_partitions(quality.daily_metrics(enc), store, "daily_metric_history", ["metric_date"])
-    return _ordered_metrics(storage.read(spark, store, "daily_metric_history"))
+    return _ordered_metrics(_extend_history(enc, run_folder(spark, "quality-metrics"), "daily_metric_history"))
 
 
 def _metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -134,12 +135,13 @@ def reference_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 def type_distribution_drift(spark: SparkSession, root: str) -> DataFrame:
     _, enc, _ = _inputs(spark, root)
-    return quality.distribution_drift(enc)
+    return quality.distribution_drift(quality.daily_types(enc))
 
 
 def cost_outlier_check(spark: SparkSession, root: str) -> DataFrame:
     _, enc, _ = _inputs(spark, root)
-    return quality.cost_outliers(enc)
+    enc = stored(enc, "curated")
+    return quality.cost_outliers(enc, quality.cost_thresholds(quality.daily_costs(enc)))
 
 
 def practice_minimum_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -151,29 +153,26 @@ def practice_minimum_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_rule_results(spark: SparkSession, root: str) -> DataFrame:
     """The daily quality job over every date; returns the stored rule results."""
-    return run_quality_job(spark, root, run_folder(spark, "quality"))["dq_result"]
+    return _job(spark, root)["dq_result"]
 
 
 def quality_issue_details(spark: SparkSession, root: str) -> DataFrame:
-    valid, enc, types = stored_inputs(spark, root)
-    return quality.issue_details(valid, enc, encounters.practices(spark, root), types)
-
-
-def _summary_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Rule results, stored, and the curated table they judge."""
-    valid, enc, types = stored_inputs(spark, root)
-    return stored(results_from(spark, valid, enc, types, encounters.practices(spark, root)), "quality-results"), enc
+    """The encounters that the quality job found at fault."""
+    return _job(spark, root)["dq_issue_detail"]
 
 
 def quality_run_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.run_summary(*_summary_inputs(spark, root))
+    """The run records of the quality job."""
+    return _job(spark, root)["dq_run"]
 
 
 def reporting_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    found, enc = _summary_inputs(spark, root)
-    return reporting.reporting_scorecard(reporting.daily_kpis(enc), quality.run_summary(found, enc))
+    """Daily figures beside the outcome of their quality checks."""
+    tables = _job(spark, root)
+    return reporting.reporting_scorecard(reporting.daily_kpis(tables["curated"]), tables["dq_run"])
 
 
 def quality_run_report(spark: SparkSession, root: str) -> DataFrame:
-    found, enc = _summary_inputs(spark, root)
-    return reporting.quality_run_report(quality.run_summary(found, enc), found)
+    """Run records with what their rules found."""
+    tables = _job(spark, root)
+    return reporting.quality_run_report(tables["dq_run"], tables["dq_result"])

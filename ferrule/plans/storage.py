@@ -80,6 +80,24 @@ def overwrite(df: DataFrame, store: str, name: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table_path(store, name))
 
 
+def complete(spark: SparkSession, store: str, name: str) -> bool:
+    """Whether a table that ``overwrite`` writes is there as a whole."""
+    return exists(spark, f"{table_path(store, name)}/_SUCCESS")
+
+
+def record(df: DataFrame, store: str, name: str, run: str) -> DataFrame:
+    """Add a run's rows to a table; if the run is repeated, they replace those it added before.  Returns the run's rows."""
+    path = f"{table_path(store, name)}/run=run-{run}"
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_record(spark: SparkSession, store: str, name: str, run: str) -> DataFrame | None:
+    """The rows that ``record`` has added for a run (None if it has added none)."""
+    path = f"{table_path(store, name)}/run=run-{run}"
+    return spark.read.parquet(path) if exists(spark, f"{path}/_SUCCESS") else None
+
+
 def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Bring the rows of each output partition together, in as many tasks as their volume needs."""
     return df.hint("rebalance", *partition_by)
