@@ -40,8 +40,8 @@ def _bytes_in(texts: pa.Array, characters: str) -> np.ndarray:
     return np.diff(np.searchsorted(places, offsets))
 
 
-def _sparse_rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of a shard; entries of each row; the word and the count of each entry."""
+def _counted_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of some texts; entries of each row; the word and the count of each entry."""
     words, starts = words_of(texts)
     coded = words.dictionary_encode()
     row = np.repeat(np.arange(len(texts)), np.diff(starts))
@@ -51,6 +51,15 @@ def _sparse_rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.
     return coded.dictionary, np.bincount(row, minlength=len(texts)), word, counts
 
 
+def _sparse_rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The same for a whole shard, counted in slices so that the words of only a few texts are held at once."""
+    slices = text_slices(iter([pa.record_batch([texts], names=["text"])]))
+    known, entries, word, counts = zip(*[_counted_words(part.column("text")) for part in slices])
+    words = pa.chunked_array(known).unique()
+    places = [np.asarray(pc.index_in(own, words))[at] for own, at in zip(known, word)]
+    return words, np.concatenate(entries), np.concatenate(places), np.concatenate(counts)
+
+
 def _counted_shards(texts: DataFrame, symbols: str) -> DataFrame:
     """One row for each shard: its distinct words, its part of the matrix by their places, and its texts' other figures."""
     kept = [f for f in texts.schema if f.name != "text"]

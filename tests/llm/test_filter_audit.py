@@ -7,7 +7,10 @@ import re
 from collections import Counter
 from itertools import permutations
 
-from ferrule.llm import filter_audit
+import numpy as np
+import pyarrow as pa
+
+from ferrule.llm import filter_audit, support
 
 SCHEMA = "doc_id long, text string, lang string, words string"
 
@@ -90,3 +93,16 @@ def test_no_documents(spark):
     judged = filter_audit.failed_filters(spark.createDataFrame([], SCHEMA))
     labels = spark.createDataFrame([], "id long, good boolean, toxic boolean")
     assert filter_audit.compare_orders(judged, labels).count() == 0
+
+
+def test_a_shard_counted_in_slices(monkeypatch):
+    texts = [text or "" for _, text, *_ in made_up_docs()]
+
+    def cells():
+        words, entries, word, counts = filter_audit._sparse_rows(pa.array(texts))
+        row = np.repeat(np.arange(len(texts)), entries)
+        return sorted(zip(row.tolist(), words.take(pa.array(word)).to_pylist(), counts.tolist()))
+
+    whole = cells()
+    monkeypatch.setattr(support, "SLICE_BYTES", 2000)
+    assert cells() == whole == sorted((i, w, n) for i, text in enumerate(texts) for w, n in Counter(re.findall(r"[^\x20\x09-\x0D]+", text)).items())
