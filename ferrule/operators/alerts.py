@@ -24,6 +24,13 @@ from ferrule.functions.numeric import half_up
 
 OPEN = ["NEW", "ACKNOWLEDGED", "SENT", "FAILED", "ESCALATED"]
 STATUSES = ["NEW", "ACKNOWLEDGED", "SENT", "FAILED", "ESCALATED", "CLOSED"]
+#: What each action does: the statuses that it changes, and the one that it sets.
+TRANSITIONS = {
+    "MARK_SENT": (["NEW", "ACKNOWLEDGED", "ESCALATED"], "SENT"),
+    "MARK_FAILED": (["NEW", "ACKNOWLEDGED", "SENT", "ESCALATED"], "FAILED"),
+    "ACKNOWLEDGE": (["NEW", "SENT", "FAILED", "ESCALATED"], "ACKNOWLEDGED"),
+    "CLOSE": (OPEN, "CLOSED"),
+}
 AGEING_CODE = "OPEN_CRITICAL_AGEING"
 
 CANDIDATE_COLUMNS = [
@@ -254,13 +261,10 @@ def created_events(admitted: DataFrame) -> DataFrame:
 
 def _transition(before: Column, action: Column) -> Column:
     """Status after applying one action; an illegal action leaves the status as it is."""
-    return (
-        F.when((action == "MARK_SENT") & before.isin("NEW", "ACKNOWLEDGED", "ESCALATED"), F.lit("SENT"))
-        .when((action == "MARK_FAILED") & before.isin("NEW", "ACKNOWLEDGED", "SENT", "ESCALATED"), F.lit("FAILED"))
-        .when((action == "ACKNOWLEDGE") & before.isin("NEW", "SENT", "FAILED", "ESCALATED"), F.lit("ACKNOWLEDGED"))
-        .when((action == "CLOSE") & before.isin(*OPEN), F.lit("CLOSED"))
-        .otherwise(before)
-    )
+    after = F
+    for name, (allowed, status) in TRANSITIONS.items():
+        after = after.when((action == name) & before.isin(allowed), F.lit(status))
+    return after.otherwise(before)
 
 
 def action_steps(queue: DataFrame, actions: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,20 +54,27 @@ def global_dense_ranks(df: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
     return ranked
 
 
+def _in_ranges(rows: DataFrame, value: str) -> DataFrame:
+    """Add ``_range``, which splits rows by value into as many ranges as their number needs.
+
+    The bounds are approximate quantiles, so equal values share a range.  Range 0
+    has the highest values.
+    """
+    ranges = rows.count() // VALUES_PER_TASK + 1
+    number = F.col(value).cast("double")
+    bounds = rows.agg(F.percentile_approx(number, [i / ranges for i in range(1, ranges + 1)], 10000).alias("_b"))
+    return rows.crossJoin(F.broadcast(bounds)).select(  # one row
+        *rows.columns, F.size(F.filter("_b", lambda b: b > number)).alias("_range")
+    )
+
+
 def _places(values: DataFrame, name: str) -> DataFrame:
     """The dense rank of each distinct value of column ``_v``.
 
-    Values are split into ordered ranges by approximate quantiles, so equal
-    values share a range; the sizes of the higher ranges give a range's first
-    rank.  The number of ranges grows with the number of values.
+    Each range of values is ranked on its own; the sizes of the higher ranges give
+    its first rank.
     """
-    values = values.filter(F.col("_v").isNotNull()).distinct()
-    ranges = values.count() // VALUES_PER_TASK + 1
-    number = F.col("_v").cast("double")
-    bounds = values.agg(F.percentile_approx(number, [i / ranges for i in range(1, ranges + 1)], 10000).alias("_b"))
-    keyed = values.crossJoin(F.broadcast(bounds)).select(  # one row
-        "_v", F.size(F.filter("_b", lambda b: b > number)).alias("_range")
-    )
+    keyed = _in_ranges(values.filter(F.col("_v").isNotNull()).distinct(), "_v")
     sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.select("_range", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_before"))
@@ -83,24 +92,35 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
                       names: Sequence[str]) -> DataFrame:
     """Continuous percentiles per group, interpolated between neighbouring values.
 
-    Rows are first counted per (group, value), so the ordered pass runs over
-    distinct values rather than rows and no group's rows are gathered in one
-    task.  For probability p over n sorted values, the position h = (n - 1) p
-    (0-based) gives v[floor h] + (h - floor h)(v[ceil h] - v[floor h]).
+    For probability p over n sorted values, the position h = (n - 1) p (0-based)
+    gives v[floor h] + (h - floor h)(v[ceil h] - v[floor h]).
+
+    Rows are first counted by value, and values by range.  The counts show which
+    ranges hold the wanted positions, and only the values of those are put in
+    order, each range in a task of its own.  Null values are left out.
     """
-    hist = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*groups).orderBy(value)
-    hist = hist.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    hist = hist.withColumn("_lo", F.col("_hi") - F.col("_c"))
-    hist = hist.withColumn("_n", F.sum("_c").over(Window.partitionBy(*groups)))
-    aggs = []
-    for p, name in zip(probs, names):
-        h = (F.col("_n") - 1).cast("decimal(20,0)") * F.lit(str(p)).cast("decimal(10,8)")
-        lo_pos, hi_pos = F.floor(h), F.ceil(h)
-        at_lo = (F.col("_lo") <= lo_pos) & (lo_pos < F.col("_hi"))
-        at_hi = (F.col("_lo") <= hi_pos) & (hi_pos < F.col("_hi"))
-        v = F.col(value).cast("decimal(38,10)")
-        frac = F.max(h - F.floor(h))
-        lo_v, hi_v = F.max(F.when(at_lo, v)), F.max(F.when(at_hi, v))
-        aggs.append((lo_v + frac * (hi_v - lo_v)).cast("double").alias(name))
-    return hist.groupBy(*groups).agg(*aggs)
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = _in_ranges(stored(counted, "value-counts"), value)
+    size, group = F.col("_size"), Window.partitionBy(*groups)
+    sizes = ranged.groupBy(*groups, "_range").agg(F.sum("_c").alias("_size"))
+    upwards = group.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = sizes.select(
+        *[F.col(g).alias(f"_of_{g}") for g in groups], F.col("_range").alias("_at"), size,
+        (F.sum(size).over(upwards) - size).alias("_before"), F.sum(size).over(group).alias("_n"),
+    )
+    exact = [(F.col("_n") - 1).cast("decimal(20,0)") * F.lit(str(p)).cast("decimal(10,8)") for p in probs]
+
+    def holds(first: Column, count: Column, position: Column) -> Column:
+        return (first <= position) & (position < first + count)
+
+    wanted = [holds(F.col("_before"), size, side(h)) for h in exact for side in (F.floor, F.ceil)]
+    sizes = sizes.filter(reduce(or_, wanted))  # at most two ranges of a group for each percentile
+    same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups]
+    rows = ranged.join(sizes, reduce(and_, same, F.col("_range") == F.col("_at")))
+    within = Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_first", F.col("_before") + F.sum("_c").over(within) - F.col("_c"))
+    number, aggs = F.col(value).cast("decimal(38,10)"), []
+    for h, name in zip(exact, names):
+        low, high = (F.max(F.when(holds(F.col("_first"), F.col("_c"), side(h)), number)) for side in (F.floor, F.ceil))
+        aggs.append((low + F.max(h - F.floor(h)) * (high - low)).cast("double").alias(name))
+    return rows.groupBy(*groups).agg(*aggs)

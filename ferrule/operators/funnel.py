@@ -2,16 +2,19 @@
 
 An event is a distinct (visit_id, sequence_number) pair; redelivered copies
 count once.  Event types: 1 page view, 2 cart add, 3 purchase, 4 ad
-impression, 5 ad click.  Page and campaign tables are small catalogues and
-are broadcast.
+impression, 5 ad click.  The few campaigns are broadcast.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferrule.functions.numeric import half_up, int_div, pct
+from ferrule.session import stored
 
 # Event type numbers and their names.
 EVENT_NAMES = [(1, "Page View"), (2, "Add to Cart"), (3, "Purchase"), (4, "Ad Impression"), (5, "Ad Click")]
@@ -64,7 +67,7 @@ def purchase_rate(events: DataFrame) -> DataFrame:
 
 
 def checkout_abandonment(events: DataFrame, pages: DataFrame) -> DataFrame:
-    checkout = F.broadcast(pages.filter(F.col("page_name") == "Checkout").select(F.col("page_id").alias("_cp")))
+    checkout = pages.filter(F.col("page_name") == "Checkout").select(F.col("page_id").alias("_cp"))
     e = events.join(checkout, events["page_id"] == checkout["_cp"], "left")
     v = e.groupBy("visit_id").agg(
         F.max(F.col("_cp").isNotNull() & (F.col("event_type") != 3)).alias("_checkout"),
@@ -80,7 +83,7 @@ def top_pages(events: DataFrame, pages: DataFrame, k: int = 3) -> DataFrame:
     g = distinct_events(events).groupBy("page_id").agg(F.count(F.lit(1)).alias("events"))
     r = g.withColumn("page_rank", F.row_number().over(Window.orderBy(F.col("events").desc(), "page_id")).cast("int"))
     r = r.filter(F.col("page_rank") <= k)
-    return r.join(F.broadcast(pages.select("page_id", "page_name")), "page_id", "left").select(
+    return r.join(pages.select("page_id", "page_name"), "page_id", "left").select(
         "page_rank", "page_id", "page_name", "events"
     )
 
@@ -90,7 +93,7 @@ def _real_category(c):
 
 
 def category_engagement(events: DataFrame, pages: DataFrame) -> DataFrame:
-    e = distinct_events(events).join(F.broadcast(pages.select("page_id", "product_category")), "page_id")
+    e = distinct_events(events).join(pages.select("page_id", "product_category"), "page_id")
     e = e.filter(_real_category(F.col("product_category")))
     return e.groupBy("product_category").agg(
         F.count_if(F.col("event_type") == 1).alias("page_views"), F.count_if(F.col("event_type") == 2).alias("cart_adds")
@@ -100,7 +103,7 @@ def category_engagement(events: DataFrame, pages: DataFrame) -> DataFrame:
 def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     """Per product: views, cart adds, and (visit, product) pairs with one cart add, abandoned or purchased."""
     ev = distinct_events(events)
-    prod = F.broadcast(pages.filter(F.col("product_id").isNotNull()).select("page_id", "product_id"))
+    prod = pages.filter(F.col("product_id").isNotNull()).select("page_id", "product_id")
     e = ev.join(prod, "page_id")
     pairs = e.groupBy("visit_id", "product_id").agg(
         F.count_if(F.col("event_type") == 1).alias("_views"), F.count_if(F.col("event_type") == 2).alias("_adds")
@@ -116,7 +119,7 @@ def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     names = pages.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.min("page_name").alias("page_name"), F.min("product_category").alias("product_category")
     )
-    return g.join(F.broadcast(names), "product_id").select(
+    return g.join(names, "product_id").select(
         "product_id", "page_name", "product_category", F.col("views").cast("bigint"), F.col("cart_adds").cast("bigint"),
         "abandoned", "purchased",
     )
@@ -160,7 +163,7 @@ def conversion_summary(rates: DataFrame) -> DataFrame:
 
 def visit_summary(events: DataFrame, pages: DataFrame, users: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row per visit: user, start, counts per event type, campaign at the start, cart products in order."""
-    ev = distinct_events(events).join(F.broadcast(pages.select("page_id", "page_name")), "page_id", "left")
+    ev = distinct_events(events).join(pages.select("page_id", "page_name"), "page_id", "left")
     t = F.col("event_type")
     cart = F.when(t == 2, F.struct("sequence_number", "page_name"))
     v = ev.groupBy("visit_id").agg(
@@ -186,3 +189,46 @@ def visit_summary(events: DataFrame, pages: DataFrame, users: DataFrame, campaig
 def campaign_share(visits: DataFrame) -> DataFrame:
     g = visits.groupBy("campaign_name").agg(F.count(F.lit(1)).alias("visits"))
     return g.withColumn("visit_share", pct(F.col("visits"), F.sum("visits").over(Window.partitionBy()), 2, 10))
+
+
+def purchased_carts(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """The distinct products that each visit with a purchase had put in its cart; visits without any are left out."""
+    moves = events.filter(F.col("event_type").isin(2, 3) & F.col("visit_id").isNotNull())
+    products = moves.join(pages.select("page_id", "product_id"), "page_id", "left")
+    carts = products.groupBy("visit_id").agg(
+        F.max(F.col("event_type") == 3).alias("_bought"),
+        F.collect_set(F.when(F.col("event_type") == 2, F.col("product_id").cast("bigint"))).alias("products"),
+    )
+    return carts.filter(F.col("_bought") & (F.size("products") > 0)).select("visit_id", "products")
+
+
+def product_bundles(carts: DataFrame, least_carts: int = 3, least_share: float = 0.001) -> DataFrame:
+    """Sets of products often bought together, and what to suggest to a cart that lacks one of them.
+
+    ``carts`` has an array of distinct ``products``.  A set counts if at least
+    ``least_carts`` carts and ``least_share`` of all carts hold it.  A row suggests one
+    product of a set to carts that hold the others (``basis``): ``confidence`` is the
+    share of those carts that hold it too, and ``lift`` compares that with all carts.
+
+    Sets are grown from frequent products on the cluster (FP-growth); the smallest
+    share bounds how many products can be frequent, whatever the number of carts.
+    """
+    carts = stored(carts, "carts")
+    total = carts.count()
+    least = max(least_carts, math.ceil(total * least_share))
+    # half a cart less, so that a rounded share still means the same number of carts
+    growth = FPGrowth(itemsCol="products", minSupport=min(1.0, (least - 0.5) / max(total, 1)))
+    if total < least:
+        sets = carts.sparkSession.createDataFrame([], "products array<bigint>, carts bigint")
+    else:
+        found = growth.fit(carts).freqItemsets
+        sets = stored(found.select(F.array_sort("items").alias("products"), F.col("freq").alias("carts")), "product-sets")
+    rules = sets.filter(F.size("products") > 1).select("products", "carts", F.explode("products").alias("suggested"))
+    rules = rules.withColumn("basis", F.array_remove("products", F.col("suggested")))
+    of_basis = sets.select(F.col("products").alias("basis"), F.col("carts").alias("_basis_carts"))
+    alone = sets.filter(F.size("products") == 1).select(F.col("products")[0].alias("suggested"), F.col("carts").alias("_alone"))
+    confidence = F.col("carts") / F.col("_basis_carts")
+    return rules.join(of_basis, "basis").join(alone, "suggested").select(
+        F.array_join(F.col("basis").cast("array<string>"), ",").alias("basis"), "suggested", "carts",
+        confidence.alias("confidence"), (confidence / (F.col("_alone") / F.lit(total))).alias("lift"),
+    )

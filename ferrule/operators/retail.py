@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ferrule.functions.numeric import int_div, pct
 from ferrule.operators.common import exact_percentiles, global_dense_ranks
 
+
 def _revenue():
     """Line revenue: quantity times unit price, before discount."""
     return F.col("qty") * F.col("price")
@@ -66,12 +67,15 @@ def hierarchy_best_sellers(lines: DataFrame) -> DataFrame:
         F.min("product_name").alias("product_name"), F.sum("qty").alias("product_qty"),
         F.sum(_revenue()).alias("_rev"), F.sum("discount").alias("_disc"),
     )
-    w = Window.partitionBy("level", "group_name")
-    per_prod = per_prod.select(
-        "*", F.max("product_qty").over(w).alias("_top"), F.sum("product_qty").over(w).alias("total_qty"),
-        F.sum("_rev").over(w).alias("total_revenue"), F.sum("_disc").over(w).alias("total_discount"),
+    groups = per_prod.groupBy(F.col("level").alias("_level"), F.col("group_name").alias("_group")).agg(
+        F.max("product_qty").alias("_top"), F.sum("product_qty").alias("total_qty"),
+        F.sum("_rev").alias("total_revenue"), F.sum("_disc").alias("total_discount"),
+    )
+    best = (
+        (F.col("level") == F.col("_level")) & F.col("group_name").eqNullSafe(F.col("_group"))
+        & (F.col("product_qty") == F.col("_top"))
     )
-    return per_prod.filter(F.col("product_qty") == F.col("_top")).select(
+    return per_prod.join(groups, best).select(
         "level", "group_name", "prod_id", "product_name", F.col("product_qty").cast("bigint"),
         F.col("total_qty").cast("bigint"), F.col("total_revenue").cast("bigint"), F.col("total_discount").cast("bigint"),
     )

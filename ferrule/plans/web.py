@@ -71,3 +71,8 @@ def visit_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_visit_share(spark: SparkSession, root: str) -> DataFrame:
     return funnel.campaign_share(visit_summary(spark, root))
+
+
+def product_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """Products often bought together, and what to suggest for a cart that lacks one of them."""
+    return funnel.product_bundles(funnel.purchased_carts(_events(spark, root), _pages(spark, root)))

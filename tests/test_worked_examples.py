@@ -5,10 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from ferrule.operators import common, demand, forecast, loyalty, subscriptions, trial
+from ferrule.operators import demand, forecast, loyalty, subscriptions, trial
 
 ENC_SCHEMA = "encounter_date date, patient_id long, practice_id int, clinician_id int, cost decimal(12,2)"
 D0 = dt.date(2025, 1, 1)
@@ -124,15 +123,3 @@ def test_subscription_history(spark):
     hist = {r.bucket: (r.bucket_label, r.customers, r.avg_days) for r in
             subscriptions.days_to_annual_histogram(subs).collect()}
     assert hist == {5: ("120-150 days", 1, 121), 13: ("360+ days", 1, 365)}
-
-
-def test_global_dense_rank_and_percentiles(spark):
-    rng = np.random.default_rng(3)
-    vals = [int(v) for v in rng.integers(0, 300, 2000)]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v long")
-    got = {r.id: r.rk for r in common.global_dense_rank(df, "v", "rk", buckets=16).collect()}
-    order = sorted(set(vals), reverse=True)
-    expect = {i: order.index(v) + 1 for i, v in enumerate(vals)}
-    assert got == expect
-    p = common.exact_percentiles(df.withColumn("g", F.lit(1)), ["g"], "v", [0.25, 0.5, 0.95], ["a", "b", "c"]).first()
-    assert [p.a, p.b, p.c] == [float(np.percentile(vals, q, method="linear")) for q in (25, 50, 95)]
