@@ -15,7 +15,7 @@ feed that sends a large share of all lines spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrule.functions.text import blank_to_null, strip_edges
@@ -192,6 +192,23 @@ def fold_files(valid: DataFrame, load_time=scheduled_load_time) -> DataFrame:
     )
 
 
+def version_history(valid: DataFrame) -> DataFrame:
+    """Every version of each encounter, with the dates of the files that started and ended it.
+
+    A file starts a new version if its diagnosis or cost differs from the one before
+    (a null equals a null), also if it goes back to an earlier value.  Of a file's
+    lines for a key the first counts.  The newest version has no ``valid_to``.
+    """
+    value = F.struct("diagnosis_code", "cost")
+    files = valid.groupBy(*BUSINESS_KEY, "file_order_date", "source_file_name").agg(F.min_by(value, "line_number").alias("_v"))
+    in_order = Window.partitionBy(*BUSINESS_KEY).orderBy("file_order_date", "source_file_name")
+    started = files.withColumn("_before", F.lag("_v").over(in_order)).filter(~F.col("_v").eqNullSafe(F.col("_before")))
+    return started.select(
+        *BUSINESS_KEY, F.row_number().over(in_order).alias("version"), "_v.diagnosis_code", "_v.cost", "source_file_name",
+        F.col("file_order_date").alias("valid_from"), F.lead("file_order_date").over(in_order).alias("valid_to"),
+    )
+
+
 def merge_into(existing: DataFrame, batch: DataFrame, load_time=scheduled_load_time) -> DataFrame:
     """Upsert a folded batch into an existing curated table, as one aggregation on the key.
 

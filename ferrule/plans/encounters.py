@@ -40,6 +40,11 @@ def encounter_curated(spark: SparkSession, root: str) -> DataFrame:
     return curated(spark, root)
 
 
+def encounter_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each encounter said at any date, so that past reports can be reproduced."""
+    return ingest.version_history(ingest.conform(feed(spark, root), encounter_types(spark, root)))
+
+
 def encounter_load_log(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_log(feed(spark, root), encounter_types(spark, root))
 
