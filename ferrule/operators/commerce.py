@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferrule.functions.calendar import month_start
@@ -130,3 +130,24 @@ def overstock_matches(order_lines: DataFrame, stock: DataFrame) -> DataFrame:
     )
     o = order_lines.withColumn("_code", normalise_code(F.col("product_code")))
     return o.join(s, "_code").withColumnRenamed("_code", "normalised_code")
+
+
+def cohort_value(orders: DataFrame) -> DataFrame:
+    """Per month of the first order and months since: customers who ordered, their revenue, and value per customer so far.
+
+    Orders are summed by customer and month first; months in which nobody of a cohort ordered have no row.
+    """
+    month = F.year("o_orderdate") * 12 + F.month("o_orderdate") - 1
+    used = orders.filter(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
+    months = used.groupBy("o_custkey", month.alias("_month")).agg(F.sum(F.coalesce("o_totalprice", F.lit(0))).alias("_spent"))
+    months = months.withColumn("_first", F.min("_month").over(Window.partitionBy("o_custkey")))
+    g = months.groupBy("_first", (F.col("_month") - F.col("_first")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("_spent").cast("double").alias("revenue")
+    )
+    so_far = Window.partitionBy("_first").orderBy("months_since")
+    customers = F.first("active_customers").over(so_far)  # all of them ordered in their first month
+    return g.select(
+        F.make_date(F.floor(F.col("_first") / 12).cast("int"), F.col("_first") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        F.col("months_since").cast("int"), customers.alias("cohort_customers"), "active_customers", "revenue",
+        (F.sum("revenue").over(so_far) / customers).alias("value_to_date"),
+    )

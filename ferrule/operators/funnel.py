@@ -35,6 +35,16 @@ def campaign_table(spark: SparkSession) -> DataFrame:
     )
 
 
+def with_campaign(rows: DataFrame, campaigns: DataFrame, time: str) -> DataFrame:
+    """Add the campaign that runs at a time, the first to start if several do; works on streams as well."""
+    period = F.struct("start_date", "end_date", "campaign_name")
+    periods = campaigns.agg(F.array_sort(F.collect_list(period)).alias("_campaigns"))
+    at = F.col(time)
+    running = F.filter("_campaigns", lambda c: (at > c["start_date"]) & (at < c["end_date"]))
+    joined = rows.crossJoin(F.broadcast(periods))  # one row
+    return joined.withColumn("campaign_name", F.get(running, F.lit(0))["campaign_name"]).drop("_campaigns")
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["visit_id", "sequence_number"])
 
@@ -232,3 +242,33 @@ def product_bundles(carts: DataFrame, least_carts: int = 3, least_share: float =
         F.array_join(F.col("basis").cast("array<string>"), ",").alias("basis"), "suggested", "carts",
         confidence.alias("confidence"), (confidence / (F.col("_alone") / F.lit(total))).alias("lift"),
     )
+
+
+def purchase_attribution(events: DataFrame, users: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Each purchase with the advertisement that its user saw or clicked last, in any visit.
+
+    Without a known user, only advertisements of the same visit count.  At equal times a
+    click goes before an impression, then the greater visit id and sequence number.
+
+    The last advertisement is looked for within the day of the purchase first; earlier
+    days are reduced to their last one, so that no task needs all events of a busy user.
+    """
+    cookies = events.groupBy("visit_id").agg(F.max("cookie_id").alias("cookie_id"))
+    owners = cookies.join(users.select("cookie_id", "user_id"), "cookie_id", "left").select("visit_id", "user_id")
+    wanted = distinct_events(events.filter(F.col("event_type").isin(3, 4, 5)).drop("cookie_id")).join(owners, "visit_id", "left")
+    contact = F.when(F.col("event_type") != 3, F.struct("event_time", "event_type", "visit_id", "sequence_number"))
+    rows = wanted.select(
+        "visit_id", "sequence_number", "user_id", "event_type", "event_time", F.to_date("event_time").alias("_day"),
+        F.coalesce(F.concat(F.lit("user "), "user_id"), F.concat(F.lit("visit "), "visit_id")).alias("_who"), contact.alias("_contact"),
+    )
+    so_far = Window.partitionBy("_who", "_day").orderBy("event_time")  # equal times included
+    bought = rows.withColumn("_same_day", F.max("_contact").over(so_far)).filter("event_type = 3")
+    days = rows.groupBy("_who", "_day").agg(F.max("_contact").alias("_last"))
+    before = Window.partitionBy("_who").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = days.select("_who", "_day", F.max("_last").over(before).alias("_earlier"))
+    found = bought.join(earlier, ["_who", "_day"], "left").withColumn("_c", F.coalesce("_same_day", "_earlier"))
+    return with_campaign(found.withColumn("contact_time", F.col("_c.event_time")), campaigns, "contact_time").select(
+        "visit_id", "sequence_number", "user_id", F.col("event_time").alias("purchase_time"),
+        F.when(F.col("_c.event_type") == 5, "CLICK").when(F.col("_c.event_type") == 4, "IMPRESSION").alias("contact_type"),
+        F.col("_c.visit_id").alias("contact_visit_id"), "contact_time", "campaign_name",
+    )

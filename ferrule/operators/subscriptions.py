@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ferrule.functions.numeric import half_up, int_div
 
 TRIAL, BASIC, PRO, ANNUAL, CHURN = 0, 1, 2, 3, 4
+# What a plan costs each time it is charged, and the months between charges; other plans are free.
+PRICES = {BASIC: ("9.90", 1), PRO: ("19.90", 1), ANNUAL: ("199.00", 12)}
+TRIAL_DAYS = 7
 PLAN_NAMES = ("trial", "basic monthly", "pro monthly", "pro annual", "churn")
 
 
@@ -108,3 +111,28 @@ def plan_start_counts(subs: DataFrame, after: str) -> DataFrame:
     late = F.when(F.col("start_date") > F.lit(after).cast("date"), group("after_date", plan))
     groups = F.filter(F.array(month, late), lambda g: g.isNotNull())
     return subs.select(F.inline(groups)).groupBy("breakdown", "group_value").agg(F.count(F.lit(1)).alias("starts"))
+
+
+def charges(subs: DataFrame, through: str) -> DataFrame:
+    """Every charge up to a date: a plan is charged on its first day and then each month or year while in force.
+
+    A plan ends the day before the customer's next one starts.  A trial that is still in
+    force after its free days goes on as the pro monthly plan.  In months too short for
+    the day of the first charge, the last day counts.
+    """
+    after_last = F.date_add(F.lit(through).cast("date"), 1)
+    ends = F.least(F.coalesce(F.lead("start_date").over(_ordered(subs)), after_last), after_last)
+    trial = F.col("plan_id") == TRIAL
+    plans = subs.select(
+        "customer_id", ends.alias("_end"), F.when(trial, PRO).otherwise(F.col("plan_id")).cast("int").alias("plan_id"),
+        F.when(trial, F.date_add("start_date", TRIAL_DAYS)).otherwise(F.col("start_date")).alias("_from"),
+    ).filter(F.col("_from") < F.col("_end"))
+    price = F.create_map(*[F.lit(x) for plan, (amount, _) in PRICES.items() for x in (plan, amount)])
+    every = F.create_map(*[F.lit(x) for plan, (_, months) in PRICES.items() for x in (plan, months)])
+    months = (F.year("_end") - F.year("_from")) * 12 + F.month("_end") - F.month("_from")
+    dates = F.transform(F.sequence(F.lit(0), months, every[F.col("plan_id")]), lambda n: F.add_months("_from", n))
+    paid = plans.filter(F.col("plan_id").isin(*PRICES)).select(
+        "customer_id", F.explode(F.filter(dates, lambda d: d < F.col("_end"))).alias("payment_date"), "plan_id",
+        price[F.col("plan_id")].cast("decimal(10,2)").alias("amount"),
+    )
+    return paid

@@ -23,3 +23,8 @@ def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
     return commerce.revenue_growth(
         read_table(spark, root, "orders"), read_table(spark, root, "lineitem"), read_table(spark, root, "part")
     )
+
+
+def customer_cohort_value(spark: SparkSession, root: str) -> DataFrame:
+    """What customers who first ordered in the same month have spent by each later month."""
+    return commerce.cohort_value(read_table(spark, root, "orders"))

@@ -8,6 +8,7 @@ lines by the ingest rules, so every mart grows with the feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferrule.operators import demand, forecast, ingest, reporting, segments
 from ferrule.sources.tables import read_table
@@ -163,3 +164,15 @@ def patient_churn_risk(spark: SparkSession, root: str) -> DataFrame:
     from ferrule.operators import churn
 
     return churn.churn_risk(curated(spark, root))
+
+
+def practice_patient_panel(spark: SparkSession, root: str) -> DataFrame:
+    """How many patients each practice looks after, month by month, for capacity planning."""
+    return demand.patient_panel(ingest.conform(feed(spark, root), encounter_types(spark, root)))
+
+
+def daily_count_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    """What recent days will count once all late files are in, so that unfinished days don't look quiet."""
+    lines = feed(spark, root)
+    first = ingest.conform(lines, encounter_types(spark, root)).groupBy(*ingest.BUSINESS_KEY).agg(F.min("file_order_date").alias("arrived"))
+    return forecast.count_nowcast(first, lines.agg(F.max(ingest.file_date_of(F.col("source_file_name"))).alias("_latest")))

@@ -76,3 +76,8 @@ def campaign_visit_share(spark: SparkSession, root: str) -> DataFrame:
 def product_bundles(spark: SparkSession, root: str) -> DataFrame:
     """Products often bought together, and what to suggest for a cart that lacks one of them."""
     return funnel.product_bundles(funnel.purchased_carts(_events(spark, root), _pages(spark, root)))
+
+
+def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Which advertisement each purchase follows, to show which campaigns sell."""
+    return funnel.purchase_attribution(_events(spark, root), read_table(spark, root, "web_users"), funnel.campaign_table(spark))
