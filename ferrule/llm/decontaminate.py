@@ -33,15 +33,17 @@ WALKS, PLACES = 16, 2
 STEPS = 1.7
 #: Walks decide for items with at most so many edits, and so many for each word: 97 % of such windows share a key or more.
 WALKED_EDITS, WALKED_SHARE = 11, 0.2
-#: Shorter items are too common to tell anything.
-LEAST_WORDS = 5
 #: Windows that are embedded at once.
 _AT_ONCE = 20_000
+#: Windows that are compared at once, and the words they may have together.
+_COMPARED_AT_ONCE, _COMPARED_WORDS = 256, 100_000
+_NO_LETTERS = re.compile(r"[\W_]+")
 
 
 def plain_word(word: str) -> str:
     """The word in lower case without punctuation."""
-    return re.sub(r"[\W_]+", "", word.lower())
+    word = word.lower()
+    return word if word.isalnum() else _NO_LETTERS.sub("", word)
 
 
 @dataclass
@@ -58,12 +60,12 @@ class ItemIndex:
     keys: np.ndarray  # one row for each item: a key for each walk, if walks decide
 
     @classmethod
-    def build(cls, items: list[tuple[int, str | None]], similarity: float) -> ItemIndex:
+    def build(cls, items: list[tuple[int, str | None]], similarity: float, least_words: int = 1) -> ItemIndex:
         vocabulary: dict[str, int] = {}
         known = []
         for id_, text in items:
             plain = [w for w in map(plain_word, (text or "").split()) if w]
-            if id_ is not None and len(plain) >= LEAST_WORDS:
+            if id_ is not None and len(plain) >= max(least_words, 1):
                 known.append((id_, [vocabulary.setdefault(w, len(vocabulary) + 1) for w in plain]))
         sizes = np.array([len(w) for _, w in known], np.int64)
         words = np.zeros((len(known), max([1, *sizes])), np.int64)
@@ -114,19 +116,28 @@ def walk_keys(windows: np.ndarray, sizes: np.ndarray, walk: int) -> np.ndarray:
 
 def closest_span(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """Fewest word edits between ``item`` and any stretch of ``text``, and where that begins and ends."""
-    width = np.arange(len(text) + 1)
-    cost = np.zeros(len(text) + 1, np.int64)
-    origin = width.copy()
-    for word in item:
-        replaced, dropped = cost[:-1] + (text != word), cost[1:] + 1
-        best = np.concatenate([[cost[0] + 1], np.minimum(replaced, dropped)])
-        begin = np.concatenate([[origin[0]], np.where(replaced <= dropped, origin[:-1], origin[1:])])
+    cost, first, end = closest_spans(item[None], np.array([len(item)]), text[None])
+    return int(cost[0]), int(first[0]), int(end[0])
+
+
+def closest_spans(items: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for each pair of rows: items of ``sizes`` words, and texts filled up with words that no item has."""
+    width = np.arange(texts.shape[1] + 1)
+    cost = np.zeros((len(texts), len(width)), np.int64)
+    origin = np.repeat(width[None], len(texts), axis=0)
+    fewest, first, end = np.zeros((3, len(texts)), np.int64)
+    for place in range(int(sizes.max(initial=0))):
+        replaced, dropped = cost[:, :-1] + (texts != items[:, place, None]), cost[:, 1:] + 1
+        best = np.concatenate([cost[:, :1] + 1, np.minimum(replaced, dropped)], axis=1)
+        begin = np.concatenate([origin[:, :1], np.where(replaced <= dropped, origin[:, :-1], origin[:, 1:])], axis=1)
         # words added in the text: carry the best cost to the right, one edit a word
-        reach = np.minimum.accumulate(best - width)
-        source = np.maximum.accumulate(np.where(best - width == reach, width, 0))
-        cost, origin = reach + width, begin[source]
-    end = int(cost.argmin())
-    return int(cost[end]), int(origin[end]), end
+        reach = np.minimum.accumulate(best - width, axis=1)
+        source = np.maximum.accumulate(np.where(best - width == reach, width, 0), axis=1)
+        cost, origin = reach + width, np.take_along_axis(begin, source, axis=1)
+        done = np.flatnonzero(sizes == place + 1)
+        end[done] = cost[done].argmin(axis=1)
+        fewest[done], first[done] = cost[done, end[done]], origin[done, end[done]]
+    return fewest, first, end
 
 
 def _enough_words(words: np.ndarray, starts: np.ndarray, index: ItemIndex, windows: np.ndarray) -> np.ndarray:
@@ -189,15 +200,34 @@ def _leaks(words: np.ndarray, starts: np.ndarray, index: ItemIndex) -> list[tupl
             same[open_[equal]] = True
             open_ = open_[~equal]
         passed[rows[k : k + _AT_ONCE]] = same
+    return _compared(words, starts, index, found[passed])
+
+
+def _compared(words: np.ndarray, starts: np.ndarray, index: ItemIndex, windows: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """The items that are within their edits around the windows (text, item, begin, in order); spans do not overlap."""
     out: list[tuple[int, int, int, int, int]] = []
-    for text, item, begin in found[passed].tolist():
-        if out and out[-1][:2] == (text, item) and begin < out[-1][3]:
+
+    def covered(text: int, item: int, begin: int) -> bool:
+        return bool(out) and out[-1][:2] == (text, item) and begin < out[-1][3]
+
+    longest = int((index.sizes + 2 * index.edits).max(initial=1))
+    together = max(1, min(_COMPARED_AT_ONCE, _COMPARED_WORDS // longest))
+    k = 0
+    while k < len(windows):
+        if covered(*windows[k].tolist()):
+            k += 1
             continue
-        size, edits = index.sizes[item], int(index.edits[item])
-        low, high = max(begin - edits, starts[text]), min(begin + size + edits, starts[text + 1])
-        cost, first, last = closest_span(index.words[item, :size], words[low:high])
-        if cost <= edits and not (out and out[-1][:2] == (text, item) and low + first < out[-1][3]):
-            out.append((text, item, int(low + first), int(low + last), cost))
+        text, item, begin = part = windows[k : k + together].T
+        k += together
+        sizes, edits = index.sizes[item], index.edits[item]
+        low, high = np.maximum(begin - edits, starts[text]), np.minimum(begin + sizes + edits, starts[text + 1])
+        at = low[:, None] + np.arange((high - low).max())
+        near = np.where(at < high[:, None], words[np.minimum(at, len(words) - 1)], -1)
+        cost, first, end = closest_spans(index.words[item], sizes, near)
+        rows = np.stack([*part, low + first, low + end, cost, edits], axis=1)
+        for text, item, begin, first, end, cost, edits in rows[cost <= edits].tolist():
+            if not covered(text, item, begin) and not covered(text, item, first):
+                out.append((text, item, first, end, cost))
     return out
 
 
@@ -209,14 +239,16 @@ def find_leaks(
     item_col: str = "item_id",
     item_text_col: str = "text",
     similarity: float = 0.8,
+    least_words: int = 1,
 ) -> DataFrame:
     """``id``, ``item``, ``first_word``, ``end_word`` and ``edits`` of every benchmark item found in a text.
 
     An item is found where some stretch of the text turns into it with at most
     ``1 - similarity`` word edits for each of its words.  Case, punctuation and
     white space do not count; word places refer to the words of the text between
-    white space.  Items under five words, or without text or id, are never
-    found.  Texts without words hold nothing; repeated rows are searched alike.
+    white space.  Items without words or id are never found, nor are those under
+    ``least_words``: raise it if items of a word or two are too common to tell
+    anything.  Texts without words hold nothing; repeated rows are searched alike.
     Large item sets are looked for in several passes.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -225,7 +257,7 @@ def find_leaks(
     found = None
     for k in range(passes):
         part = wanted.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k)
-        index = ItemIndex.build([tuple(r) for r in part.orderBy("item", "text").collect()], similarity)
+        index = ItemIndex.build([tuple(r) for r in part.orderBy("item", "text").collect()], similarity, least_words)
         here = _search(texts, index)
         found = here if found is None else found.union(here)
     return found

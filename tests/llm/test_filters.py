@@ -101,6 +101,39 @@ def test_long_or_much_edited_items_are_all_found():
             assert row in [x[1] for x in found]
 
 
+def fewest_edits(item, text):
+    """Between the item and any stretch of the text, by plain dynamic programming."""
+    row = [0] * (len(text) + 1)
+    for word in item:
+        before, row = row, [row[0] + 1]
+        for i, other in enumerate(text):
+            row.append(min(before[i] + (word != other), before[i + 1] + 1, row[i] + 1))
+    return min(row)
+
+
+def test_leaks_equal_plain_edit_distances():
+    rng, words = random.Random(12), [a + b for a in SYLLABLES for b in SYLLABLES]
+    for sizes, similarity, least in (((1, 4), 0.8, 1), ((5, 12), 0.6, 1), ((10, 40), 0.8, 0.97)):
+        items = [[rng.choice(words) for _ in range(rng.randint(*sizes))] for _ in range(12)]
+        index = decontaminate.ItemIndex.build([(i, " ".join(item)) for i, item in enumerate(items)], similarity)
+        texts = []
+        for _ in range(60):
+            edited = list(rng.choice(items))
+            for _ in range(rng.randrange(len(edited) // 3 + 1)):
+                at = rng.randrange(len(edited) + 1)
+                edited[at : at + rng.randint(0, 1)] = rng.sample(words, rng.randint(0, 1))
+            texts.append([*rng.sample(words, 9), *edited, *rng.sample(words, rng.randrange(9))])
+        numbers = decontaminate.np.array([index.vocabulary.get(w, 0) for text in texts for w in text])
+        starts = decontaminate.np.cumsum([0, *map(len, texts)])
+        found = decontaminate._leaks(numbers, starts, index)
+        want = {(t, i) for t, text in enumerate(texts) for i, item in enumerate(items) if fewest_edits(item, text) <= index.edits[i]}
+        got = {row[:2] for row in found}
+        assert got <= want and len(got) >= least * len(want) > 20
+        for text, item, first, end, edits in found:
+            begin = starts[text]
+            assert fewest_edits(items[item], texts[text][first - begin : end - begin]) <= edits
+
+
 def test_closest_span():
     item, text = (decontaminate.np.array(x) for x in ([1, 2, 3, 4, 5], [9, 9, 1, 2, 7, 4, 5, 9]))
     assert decontaminate.closest_span(item, text) == (1, 2, 7)
