@@ -20,8 +20,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferrule.session import stored
+
 FEATURES = ["recency_days", "encounters", "active_days", "tenure_days", "total_cost", "avg_gap_days",
             "recent_encounters", "practices", "types"]
+#: What the features are made of.
+HISTORY = ["patient_id", "encounter_date", "practice_id", "encounter_type_code", "cost"]
 
 
 def features_as_of(enc: DataFrame, as_of: Column, recent_days: int = 90) -> DataFrame:
@@ -72,7 +76,7 @@ class ChurnModel:
 
 
 def fit(enc: DataFrame, horizon: int = 90) -> ChurnModel:
-    rows = training_rows(enc, horizon)
+    rows = stored(training_rows(enc, horizon), "churn-training")  # read once for each step of the fit
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features"),
@@ -87,7 +91,11 @@ def fit(enc: DataFrame, horizon: int = 90) -> ChurnModel:
 
 
 def churn_risk(enc: DataFrame, horizon: int = 90, fitted: ChurnModel | None = None) -> DataFrame:
-    """Every patient's probability of not returning within ``horizon`` days after the last date."""
+    """Every patient's probability of not returning within ``horizon`` days after the last date.
+
+    The history is stored first, so it is computed once for training and scoring.
+    """
+    enc = stored(enc.select(*HISTORY), "patient-history")
     m = fitted or fit(enc, horizon)
     last = enc.agg(F.max("encounter_date").alias("_last"))
     feats = features_as_of(enc.crossJoin(F.broadcast(last)), F.col("_last"))
