@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ferrule.functions.numeric import int_div, pct
 from ferrule.operators.common import exact_percentiles, global_dense_ranks
+from ferrule.session import stored
 
 
 def _revenue():
@@ -58,14 +59,21 @@ def member_split(lines: DataFrame) -> DataFrame:
 
 
 def hierarchy_best_sellers(lines: DataFrame) -> DataFrame:
+    """Totals of each segment and category with its best-selling products, ties kept.
+
+    Lines are first summed by product, so they are read once and only product totals are compared.
+    """
     levels = F.array(
         F.struct(F.lit("segment").alias("level"), F.col("segment_name").alias("group_name")),
         F.struct(F.lit("category").alias("level"), F.col("category_name").alias("group_name")),
     )
-    x = lines.select("prod_id", "product_name", "qty", "price", "discount", F.inline(levels))
+    products = stored(lines.groupBy("prod_id", "product_name", "segment_name", "category_name").agg(
+        F.sum("qty").alias("qty"), F.sum(_revenue()).alias("revenue"), F.sum("discount").alias("discount"),
+    ), "product-totals")
+    x = products.select("prod_id", "product_name", "qty", "revenue", "discount", F.inline(levels))
     per_prod = x.groupBy("level", "group_name", "prod_id").agg(
         F.min("product_name").alias("product_name"), F.sum("qty").alias("product_qty"),
-        F.sum(_revenue()).alias("_rev"), F.sum("discount").alias("_disc"),
+        F.sum("revenue").alias("_rev"), F.sum("discount").alias("_disc"),
     )
     groups = per_prod.groupBy(F.col("level").alias("_level"), F.col("group_name").alias("_group")).agg(
         F.max("product_qty").alias("_top"), F.sum("product_qty").alias("total_qty"),
@@ -125,5 +133,3 @@ def product_triples(lines: DataFrame) -> DataFrame:
         F.sum(F.col("ma") * F.col("mb") * F.col("mc")).cast("bigint").alias("occurrences"),
         F.count(F.lit(1)).alias("transactions"),
     )
-
-
