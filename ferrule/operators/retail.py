@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrule.functions.numeric import int_div, pct
-from ferrule.operators.common import exact_percentiles, global_dense_ranks
+from ferrule.operators.common import exact_percentiles, global_dense_ranks, tasks_for
 from ferrule.session import stored
 
 
@@ -30,7 +30,8 @@ def product_sales_totals(lines: DataFrame) -> DataFrame:
 
 
 def basket_stats(lines: DataFrame) -> DataFrame:
-    per = lines.groupBy("txn_id").agg(F.countDistinct("prod_id").alias("_p"))
+    lines = stored(lines.select("txn_id", "prod_id", "discount"), "basket-lines")
+    per = lines.repartition(tasks_for(lines), "txn_id").groupBy("txn_id").agg(F.countDistinct("prod_id").alias("_p"))
     t = per.agg(F.count(F.lit(1)).alias("transactions"), F.sum("_p").alias("_sp"))
     d = lines.agg(F.sum("discount").alias("_sd"), F.count(F.lit(1)).alias("_lines"))
     return t.crossJoin(d).select(

@@ -26,6 +26,12 @@ def lines(spark):
     return rows.filter("seen > 0").drop("seen"), computed
 
 
+def test_basket_stats_read_lines_once(lines):
+    rows, computed = lines
+    assert tuple(retail.basket_stats(rows).first()) == (10, 5, 5)
+    assert computed.value == len(LINES)
+
+
 def test_best_sellers_read_lines_once(lines):
     rows, computed = lines
     best = {(r.level, r.group_name): (r.prod_id, r.product_qty, r.total_qty) for r in retail.hierarchy_best_sellers(rows).collect()}
