@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrule.functions.numeric import int_div, pct
-from ferrule.operators.common import exact_percentiles, global_dense_ranks, tasks_for
+from ferrule.operators.common import ROWS_PER_TASK, exact_percentiles, global_dense_ranks, tasks_for
 from ferrule.session import stored
 
 
@@ -119,18 +119,25 @@ def product_penetration(lines: DataFrame) -> DataFrame:
 def product_triples(lines: DataFrame) -> DataFrame:
     """Occurrences of each three-product combination within a transaction.
 
-    Lines are first reduced to (transaction, product, line count); combinations
-    of distinct products a < b < c are then formed within each transaction by
-    equi-joins on the transaction id, weighted by the product of the line
-    counts.  The number of combinations is the output itself.
+    Lines are first reduced to (transaction, product, line count).  Each
+    transaction's products are then put in order, and every choice of three is
+    formed from them, weighted by the product of the line counts.  The
+    combinations are counted in as many tasks as their number needs.
     """
-    m = lines.groupBy("txn_id", "prod_id").agg(F.count(F.lit(1)).alias("m"))
-    a = m.select("txn_id", F.col("prod_id").alias("prod_a"), F.col("m").alias("ma"))
-    b = m.select("txn_id", F.col("prod_id").alias("prod_b"), F.col("m").alias("mb"))
-    c = m.select("txn_id", F.col("prod_id").alias("prod_c"), F.col("m").alias("mc"))
-    ab = a.join(b, "txn_id").filter(F.col("prod_a") < F.col("prod_b"))
-    abc = ab.join(c, "txn_id").filter(F.col("prod_b") < F.col("prod_c"))
-    return abc.groupBy("prod_a", "prod_b", "prod_c").agg(
-        F.sum(F.col("ma") * F.col("mb") * F.col("mc")).cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).alias("transactions"),
+    lines = stored(lines.filter(F.col("txn_id").isNotNull()).select("txn_id", "prod_id"), "basket-products")
+    tasks = tasks_for(lines)
+    m = lines.repartition(tasks, "txn_id").groupBy("txn_id", "prod_id").agg(F.count(F.lit(1)).alias("m"))
+    item = F.struct(F.col("prod_id").alias("prod"), "m")
+    baskets = stored(m.groupBy("txn_id").agg(F.sort_array(F.collect_list(item)).alias("items")), "baskets")
+    n = F.size("items").cast("double")
+    choices = baskets.agg(F.sum(n * (n - 1) * (n - 2) / 6)).first()[0] or 0
+    later = F.slice("items", F.col("i") + 2, F.size("items"))
+    pairs = baskets.select("items", F.posexplode("items").alias("i", "a")).select("a", later.alias("items"))
+    pairs = pairs.select("a", "items", F.posexplode("items").alias("i", "b")).select("a", "b", later.alias("items"))
+    triples = pairs.select("a", "b", F.explode("items").alias("c")).select(
+        *[F.col(f"{x}.prod").alias(f"prod_{x}") for x in "abc"], (F.col("a.m") * F.col("b.m") * F.col("c.m")).alias("m")
+    )
+    tasks = max(tasks, int(choices) // ROWS_PER_TASK + 1)
+    return triples.repartition(tasks, "prod_a", "prod_b", "prod_c").groupBy("prod_a", "prod_b", "prod_c").agg(
+        F.sum("m").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("transactions")
     )

@@ -38,3 +38,11 @@ def test_best_sellers_read_lines_once(lines):
     assert best.pop(("segment", "s")) == (1, 22, 82)
     assert best == {("category", f"product {p}"): (p, q, q) for p, q in zip(range(1, 6), (22, 10, 20, 10, 20))}
     assert computed.value == len(LINES)
+
+
+def test_triples_are_counted_in_more_tasks_as_they_grow(lines, monkeypatch):
+    monkeypatch.setattr(retail, "ROWS_PER_TASK", 5)
+    triples = retail.product_triples(lines[0])
+    found = {(r.prod_a, r.prod_b, r.prod_c): (r.occurrences, r.transactions) for r in triples.collect()}
+    assert found == {(a, b, c): (11 if a == 1 else 10, 10) for a in range(1, 6) for b in range(a + 1, 6) for c in range(b + 1, 6)}
+    assert triples.rdd.getNumPartitions() == 21
