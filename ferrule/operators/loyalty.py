@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferrule.operators.common import tasks_for
+
 
 def customer_spend(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_id").agg(
@@ -81,7 +83,8 @@ def member_promo_points(sales: DataFrame, members: DataFrame, cutoff: str, bonus
 
 def membership_ledger(sales: DataFrame, members: DataFrame) -> DataFrame:
     """Every sale flagged Y/N by membership at purchase time ('Null' for non-members), ranked by date."""
-    s = sales.join(members, "customer_id", "left")
+    tasks = tasks_for(sales)
+    s = sales.repartition(tasks, "customer_id").join(members.repartition(tasks, "customer_id"), "customer_id", "left")
     flag = F.when(F.col("join_date").isNull(), "Null").when(F.col("order_date") >= F.col("join_date"), "Y").otherwise("N")
     s = s.withColumn("member", flag)
     rk = F.rank().over(Window.partitionBy("customer_id", "member").orderBy("order_date"))
