@@ -6,6 +6,10 @@ written once, as one row.  The second query reads those rows and keeps, for each
 user, carts left without a purchase until their day of waiting is over.  A
 purchase of the same user in that time, in any visit, cancels the reminder.
 
+Visits and users are dealt to a fixed number of shares by a hash, and each share is one group
+of streaming state: a call of the state function has a cost of its own, which with a group for
+each visit is far above that of the visit.
+
 Events may come in any order and more than once, as long as they are not later
 than ``late_by`` allows; choose it as long as sources can lag.  State and files
 written are covered by each query's checkpoint, so a restart neither forgets a
@@ -14,10 +18,12 @@ visit nor reminds twice.  Time moves on with the events that arrive.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,8 +37,11 @@ CART_ADD, PURCHASE = 2, 3
 MINUTE = 60_000_000
 WAIT = 24 * 60 * MINUTE
 
+#: Groups of state.  A query that goes on from a checkpoint must keep their number.
+SHARES = 512
+
 # Times within state are microseconds.
-OPEN_VISIT = "cookie string, numbers array<int>, types array<int>, times array<bigint>, pages array<string>"
+HELD = "held binary"
 CLOSED_VISIT = (
     "visit_id string, cookie_id string, visit_start bigint, last_event bigint, "
     + ", ".join(f"{name} bigint" for name in COUNTS) + ", cart_products string, purchase_times array<bigint>"
@@ -41,20 +50,42 @@ VISIT_SCHEMA = (
     "visit_id string, user_id bigint, visit_start timestamp_ntz, last_event timestamp, "
     + ", ".join(f"{name} bigint" for name in COUNTS) + ", campaign_name string, cart_products string, purchase_times array<bigint>"
 )
-WAITING_CARTS = "visits array<string>, left_at array<bigint>, campaigns array<string>, carts array<string>, purchases array<bigint>"
 REMINDER_SCHEMA = (
     "visit_id string, user_id bigint, abandoned_at timestamp_ntz, remind_at timestamp_ntz, campaign_name string, cart_products string"
 )
-REMINDER = "visit_id string, user_id bigint, abandoned_at bigint, campaign_name string, cart_products string"
+REMINDER = "visit_id string, user_id string, abandoned_at bigint, campaign_name string, cart_products string"
+
+
+def _share(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SHARES)).alias("share")
+
+
+def _held(state: GroupState) -> dict[str, list]:
+    """What a share holds by visit or user."""
+    return json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+
+
+def _hold(state: GroupState, held: dict[str, list], next_due: int | None) -> None:
+    """Keep what a share still holds, and have it called again once the watermark has passed ``next_due``."""
+    if held:
+        state.update((zlib.compress(json.dumps(held).encode(), 1),))
+        state.setTimeoutTimestamp(_passed_at(next_due))
+    elif state.exists:
+        state.remove()
+
+
+def _passed_at(due: int) -> int:
+    """The watermark, in milliseconds, that has passed a time."""
+    return due // 1000 + 1
 
 
-def _is_over(state: GroupState, due: int) -> bool:
-    """Whether the watermark has passed ``due``; if not, the group is called again once it has."""
-    due_ms = due // 1000 + 1
-    if state.getCurrentWatermarkMs() >= due_ms:
-        return True
-    state.setTimeoutTimestamp(due_ms)
-    return False
+def _rows(frames: Iterator[pd.DataFrame], *columns: str) -> Iterator[tuple]:
+    for frame in frames:
+        yield from zip(*(frame[c].tolist() for c in columns))
+
+
+def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 
 
 def _summary(visit: str, cookie: str | None, events: list[tuple[int, int, int, str | None]]) -> tuple:
@@ -68,20 +99,24 @@ def _summary(visit: str, cookie: str | None, events: list[tuple[int, int, int, s
 
 
 def visit_follower(quiet: int):
-    """The state function that gathers a visit's events until none has come for ``quiet`` microseconds."""
-    def follow(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        cookie, *columns = state.get if state.exists else (None, [], [], [], [])
-        events = {event[0]: event for event in zip(*columns)}
-        for frame in frames:
-            for number, kind, time, page, sent in zip(*(frame[c] for c in ("number", "type", "time", "page_name", "cookie_id"))):
-                events.setdefault(int(number), (int(number), int(kind), int(time), page))
-                cookie = max(filter(None, (cookie, sent)), default=None)
-        held = [events[number] for number in sorted(events)]
-        if _is_over(state, max(time for _, _, time, _ in held) + quiet):
-            state.remove()
-            yield pd.DataFrame([_summary(*key, cookie, held)], columns=[c.split()[0] for c in CLOSED_VISIT.split(", ")])
-        else:
-            state.update((cookie, *([event[i] for event in held] for i in range(4))))
+    """The state function that gathers the events of visits until none has come for ``quiet`` microseconds."""
+    def follow(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        visits, touched = _held(state), set()  # of each visit: cookie, latest time, events
+        for visit, number, kind, time, page, sent in _rows(frames, "visit_id", "number", "type", "time", "page_name", "cookie_id"):
+            held = visits.setdefault(visit, [None, time, []])
+            held[0] = max(filter(None, (held[0], sent)), default=None)
+            held[2].append((number, kind, time, page))
+            touched.add(visit)
+        for visit in touched:
+            first = {event[0]: event for event in reversed(visits[visit][2])}  # of repeated events the first counts
+            events = [first[number] for number in sorted(first)]
+            visits[visit][1:] = max(time for _, _, time, _ in events), events
+        now = state.getCurrentWatermarkMs()
+        over = [visit for visit, (_, last, _) in visits.items() if now >= _passed_at(last + quiet)]
+        ended = [(visit, *visits.pop(visit)) for visit in over]
+        _hold(state, visits, min((last + quiet for _, last, _ in visits.values()), default=None))
+        if ended:
+            yield _frame([_summary(visit, cookie, events) for visit, cookie, _, events in ended], CLOSED_VISIT)
     return follow
 
 
@@ -91,29 +126,28 @@ def due_reminders(carts: list[tuple], purchases: list[int], now: int) -> tuple[l
     return [c for c in kept if c[1] + WAIT <= now], [c for c in kept if c[1] + WAIT > now]
 
 
-def _follow_user(key: tuple[int | None, str | None], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a user's abandoned carts until they are bought or the reminder is due."""
-    *columns, purchases = state.get if state.exists else ([], [], [], [], [])
-    carts, purchases = list(zip(*columns)), list(purchases)
-    for frame in frames:
-        for visit, left, adds, campaign, cart, bought in zip(
-            *(frame[c] for c in ("visit_id", "left_at", "cart_adds", "campaign_name", "cart_products", "purchase_times"))
-        ):
-            purchases.extend(int(time) for time in bought)
-            if adds and not len(bought):
-                carts.append((visit, int(left), campaign, cart))
-    now = max(0, state.getCurrentWatermarkMs()) * 1000
-    due, waiting = due_reminders(carts, purchases, now)
-    # a visit that is still to come ended after the watermark, so only later purchases can matter to it
-    purchases = sorted({time for time in purchases if time > now})
-    if waiting or purchases:
-        state.update((*([cart[i] for cart in waiting] for i in range(4)), purchases))
-        _is_over(state, min([left + WAIT for _, left, _, _ in waiting] + purchases[-1:]))
-    elif state.exists:
-        state.remove()
-    if due:
-        user = None if pd.isna(key[0]) else int(key[0])
-        yield pd.DataFrame([(visit, user, *rest) for visit, *rest in due], columns=[c.split()[0] for c in REMINDER.split(", ")])
+def _follow_users(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep users' abandoned carts until they are bought or the reminder is due."""
+    users = _held(state)  # of each user, or visit without one: user, carts, times of purchases
+    for user, visit, left, adds, campaign, cart, bought in _rows(
+        frames, "user_id", "visit_id", "left_at", "cart_adds", "campaign_name", "cart_products", "purchase_times"
+    ):
+        _, carts, purchases = users.setdefault(f"visit {visit}" if user is None else user, [user, [], []])
+        purchases.extend(int(time) for time in bought)
+        if adds and not len(bought):
+            carts.append((visit, left, campaign, cart))
+    now, reminders, waiting, dues = max(0, state.getCurrentWatermarkMs()) * 1000, [], {}, []
+    for name, (user, carts, purchases) in users.items():
+        due, carts = due_reminders(carts, purchases, now)
+        reminders += [(visit, user, *rest) for visit, *rest in due]
+        # a visit that is still to come ended after the watermark, so only later purchases can matter to it
+        purchases = sorted({time for time in purchases if time > now})
+        if carts or purchases:
+            waiting[name] = [user, carts, purchases]
+            dues.append(min([left + WAIT for _, left, _, _ in carts] + purchases[-1:]))
+    _hold(state, waiting, min(dues, default=None))
+    if reminders:
+        yield _frame(reminders, REMINDER)
 
 
 def _time(name: str, kind: str = "timestamp_ntz"):
@@ -136,11 +170,11 @@ def start_visits(spark: SparkSession, inbound: str, pages: DataFrame, users: Dat
     events = events.dropna(subset=["visit_id", "sequence_number", "event_type", "event_time"])
     events = events.withColumn("event_time", F.col("event_time").cast("timestamp")).withWatermark("event_time", late_by)
     named = events.join(pages.select("page_id", "page_name"), "page_id", "left").select(
-        "visit_id", "cookie_id", F.col("sequence_number").alias("number"), F.col("event_type").alias("type"),
+        _share(F.col("visit_id")), "visit_id", "cookie_id", F.col("sequence_number").alias("number"), F.col("event_type").alias("type"),
         F.unix_micros("event_time").alias("time"), "page_name", "event_time",
     )
-    closed = named.groupBy("visit_id").applyInPandasWithState(
-        visit_follower(quiet_minutes * MINUTE), CLOSED_VISIT, OPEN_VISIT, "append", GroupStateTimeout.EventTimeTimeout
+    closed = named.groupBy("share").applyInPandasWithState(
+        visit_follower(quiet_minutes * MINUTE), CLOSED_VISIT, HELD, "append", GroupStateTimeout.EventTimeTimeout
     )
     closed = closed.withColumn("visit_start", _time("visit_start"))
     rows = with_campaign(closed, campaigns, "visit_start").join(users.select("cookie_id", "user_id"), "cookie_id", "left").select(
@@ -157,16 +191,17 @@ def start_reminders(spark: SparkSession, visits: str, reminders: str, checkpoint
     reminders wait for ``longest_visit`` more.  Visits without a user are reminded of in any case.
     """
     ended = spark.readStream.schema(VISIT_SCHEMA).parquet(visits).withWatermark("last_event", longest_visit)
+    user = F.col("user_id").cast("string")
     rows = ended.select(
-        "user_id", F.when(F.col("user_id").isNull(), F.col("visit_id")).alias("alone"), "visit_id", "last_event",
+        _share(F.coalesce(user, "visit_id")), user.alias("user_id"), "visit_id", "last_event",
         F.unix_micros("last_event").alias("left_at"), "cart_adds", "campaign_name", "cart_products", "purchase_times",
     )
     # naming the event time keeps this filter above the watermark, which all visits move on
     rows = rows.filter((F.col("cart_adds") > 0) | (F.size("purchase_times") > 0) | F.col("last_event").isNull())
-    due = rows.groupBy("user_id", "alone").applyInPandasWithState(
-        _follow_user, REMINDER, WAITING_CARTS, "append", GroupStateTimeout.EventTimeTimeout
+    due = rows.groupBy("share").applyInPandasWithState(
+        _follow_users, REMINDER, HELD, "append", GroupStateTimeout.EventTimeTimeout
     )
     return _write(due.select(
-        "visit_id", "user_id", _time("abandoned_at"),
+        "visit_id", F.col("user_id").cast("bigint").alias("user_id"), _time("abandoned_at"),
         F.timestamp_micros(F.col("abandoned_at") + WAIT).cast("timestamp_ntz").alias("remind_at"), "campaign_name", "cart_products",
     ), reminders, checkpoint, available_now)

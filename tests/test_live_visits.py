@@ -61,3 +61,19 @@ def test_a_purchase_within_the_day_cancels_the_reminder():
     assert live.due_reminders([cart], [], 1000 + live.WAIT) == ([cart], [])
     assert live.due_reminders([cart], [1000, 1001 + live.WAIT], 999 + live.WAIT) == ([], [cart])
     assert live.due_reminders([cart], [1000 + live.WAIT], 0) == ([], [])
+
+
+def test_many_visits_are_few_groups_of_state(spark):
+    """A call for each group costs far more than a visit, so their number must not grow with the visits."""
+    folder = run_folder(spark, "live-visits")
+    spark.range(3000).selectExpr(
+        "concat('v', id) visit_id", "'a' cookie_id", "1 page_id", "2 event_type", "1 sequence_number",
+        "timestamp_ntz'2025-03-09 12:00:00' event_time",
+    ).write.parquet(f"{folder}/events")
+    pages = spark.createDataFrame([(1, "tea")], "page_id int, page_name string")
+    users = spark.createDataFrame([("a", 1)], "cookie_id string, user_id long")
+    query = live.start_visits(spark, f"{folder}/events", pages, users, funnel.campaign_table(spark), f"{folder}/visits",
+                              f"{folder}/visits-log")
+    query.awaitTermination()
+    held = max(operator["numRowsTotal"] for progress in query.recentProgress for operator in progress["stateOperators"])
+    assert 0 < held <= live.SHARES
