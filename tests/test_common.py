@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ferrule.operators import common, interests
 
 
@@ -27,3 +29,14 @@ def test_rows_without_an_interest_count_as_one(spark):
     assert [(r.month_start, r.kept_rows, r.removed_rows, r.stable_interests) for r in pruned] == [(months[0], 2, 1, 2)]
     widest = interests.interest_volatility(metrics, k=1).collect()
     assert {(r.interest_id, r.extreme, r.month_start) for r in widest} == {(None, "min", months[0]), (None, "max", months[-1])}
+
+
+def test_different_values_are_counted_without_copies_of_all_figures(spark, capsys):
+    rows = [(1, 10, "a", 2.0), (1, 10, "b", 3.0), (1, None, "b", None), (None, 11, None, 1.0), (None, 12, None, 1.0), (2, None, None, None)]
+    df = spark.createDataFrame(rows, "k int, a int, b string, cost double")
+    figures = [F.count(F.lit(1)).alias("n"), F.sum("cost").alias("total")]
+    got = common.grouped(df, ["k"], figures, {"a": "as", "b": "bs"})
+    assert {tuple(r) for r in got.collect()} == {(1, 3, 5.0, 1, 2), (None, 2, 2.0, 2, 0), (2, 1, None, 0, 0)}
+    capsys.readouterr()
+    got.explain()
+    assert "Expand" not in capsys.readouterr().out
