@@ -35,3 +35,15 @@ def test_rerun_replaces_marts(spark, small):
         again = storage.read(spark, f"{store}/marts", n)
         assert _same(again, spark.createDataFrame(rows, again.schema))
     assert storage.read(spark, f"{store}/marts", "daily_kpis").filter(F.col("activity_date").isNull()).count() == 0
+
+
+def test_marts_count_patients_without_sending_encounters_again(spark, small, monkeypatch, capsys):
+    def patients(enc):
+        pairs = enc.select("encounter_date", "patient_id").distinct()
+        pairs.explain()
+        return pairs
+
+    monkeypatch.setattr(marts, "MARTS", {"patients": patients})
+    marts.refresh_marts(spark, encounters.curated(spark, small), run_folder(spark, "marts-by-patient")).collect()
+    steps, kept, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert kept and "HashAggregate" in steps and "Exchange" not in steps
