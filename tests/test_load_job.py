@@ -105,3 +105,13 @@ def test_cost_limits(spark):
     rejected = {r.cost: r.error_reason for r in ingest.quarantine(feed(spark, rows), types(spark)).collect()}
     assert rejected == {"-0.001": "Negative cost not allowed", "12345678901": "Invalid cost"}
     assert ingest.curate(feed(spark, rows), types(spark)).count() == 2
+
+
+def test_lines_are_checked_once_for_each_table_they_go_to(spark, monkeypatch):
+    validate, checked = ingest.validate, []
+    monkeypatch.setattr(ingest, "validate", lambda *args: checked.append(1) or validate(*args))
+    store = run_folder(spark, "test")
+    load_job.run_load(spark, feed(spark, SIX), types(spark), store)
+    assert len(checked) == 2  # rejected lines and valid ones; the log counts what is stored
+    log = {r.step_name: r for r in storage.read(spark, store, "etl_run_log").collect()}
+    assert (log["ETL complete"].rows_processed, log["ETL complete"].rows_inserted, log["ETL complete"].rows_rejected) == (6, 3, 2)
