@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
+
 from ferrule.operators import alerts
 from ferrule.session import run_folder
 from ferrule.streaming import alert_lifecycle as live
@@ -70,3 +72,33 @@ def test_an_escalation_waits_for_its_time():
     assert live.replay("NEW", 9, actions, now=8) == [(5, 1, "NEW", "ACKNOWLEDGED")]
     assert live.replay("NEW", 9, actions, now=9)[1:] == [(9, live.BY_ITSELF, "ACKNOWLEDGED", "ESCALATED")]
     assert live.replay("NEW", 5, actions, now=9)[0][3] == "ACKNOWLEDGED"
+
+
+class Kept:
+    """Stands for the state of one group of alerts, at a time in milliseconds."""
+
+    def __init__(self):
+        self.exists, self.get, self.now, self.wait = False, None, 0, None
+
+    def getCurrentProcessingTimeMs(self):
+        return self.now
+
+    def update(self, value):
+        self.exists, self.get, self.wait = True, value, None
+
+    def setTimeoutDuration(self, wait):
+        self.wait = wait
+
+
+def test_alerts_of_a_group_are_followed_together():
+    columns = ["alert_id", "is_alert", "time", "number", "what"]
+    arrived = pd.DataFrame([(1, True, 5000, 0, "NEW"), (2, True, 9000, 0, "SENT"), (2, False, 1000, 7, "CLOSE")], columns=columns)
+    state = Kept()
+
+    def step(now, *frames):
+        state.now = now
+        return [tuple(row) for found in live._follow((0,), iter(frames), state) for row in found.itertuples(index=False)]
+
+    assert step(2, arrived) == [(2, 7, 1000, "SENT", "CLOSED", 1)] and state.wait == 4
+    assert step(6) == [(1, live.BY_ITSELF, 5000, "NEW", "ESCALATED", 1)] and state.wait == 4
+    assert step(10) == [] and state.wait is None
