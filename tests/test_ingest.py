@@ -8,7 +8,7 @@ import decimal
 from pyspark.sql import functions as F
 
 from ferrule.functions.text import strip_edges
-from ferrule.operators import ingest, quality
+from ferrule.operators import ingest, quality, reporting
 
 TYPES = [("GPC", "General Practitioner Visit", True), ("NRS", "Nurse Appointment", True), ("HVS", "Home Visit", False)]
 FEED_SCHEMA = ("source_file_name string, line_number int, encounter_id string, patient_id string, practice_id string, "
@@ -140,3 +140,11 @@ def test_edges_are_stripped_as_a_whole(spark):
     texts = ["a b", " a", "a\t", "\r\n a \t", "", "  ", None, "é ", "\x0ba"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(strip_edges(F.col("t"))).collect()
     assert [r[0] for r in rows] == [t if t is None else t.strip(" \t\r\n") for t in texts]
+
+
+def test_daily_figures_do_not_copy_encounters(spark, capsys):
+    enc = ingest.fold_files(ingest.conform(feed(spark, SIX), types(spark)), tasks=7)
+    capsys.readouterr()
+    reporting.daily_kpis(enc).explain()
+    plan = capsys.readouterr().out
+    assert "Expand" not in plan and ", 7)" in plan
